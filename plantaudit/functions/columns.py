@@ -45,7 +45,7 @@ def round_half_up(x: Column, places: int) -> Column:
 
 def fixed(x: Column, places: int) -> Column:
     """Text of x rounded half up with exactly ``places`` decimals."""
-    return F.format_string(f"%.{places}f", round_half_up(x, places))
+    return round_half_up(x, places).cast(f"decimal(38,{places})").cast("string")
 
 
 def percent_text(x: Column, places: int = 2) -> Column:

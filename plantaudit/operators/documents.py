@@ -211,7 +211,7 @@ def segment_comparison(current: DataFrame) -> DataFrame:
 def drift_preview(current: DataFrame, n: int = 10) -> DataFrame:
     r = drift_rows(current).where(F.col("row_no") <= n)
     p = F.trim(F.col("fields")["p_value"])
-    shown = F.when(p.isNull() | (p == ""), F.lit("N/A")).otherwise(fixed(F.try_cast(p, "double"), 4))
+    shown = F.when(p.isNull() | (p == ""), F.lit("N/A")).otherwise(fixed(p.try_cast("double"), 4))
     return r.select("run_id", "row_no", F.col("fields")["feature"].alias("feature"),
                     F.col("fields")["drift_detected"].alias("drift_detected"), shown.alias("p_value"))
 

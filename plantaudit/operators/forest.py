@@ -280,7 +280,7 @@ def score(df: DataFrame, cf: CompiledForest, features: list[str] | None = None)
 
 def tree_shap_wide(df: DataFrame, cf: CompiledForest, id_col: str = "reading_id",
                    features: list[str] | None = None, parallelism: int | None = -1) -> DataFrame:
-    """(id, <feature>, phi_<feature> ...) per row: values and attributions side by side."""
+    """(id, <feature>..., phi_<feature>..., failure_prob) per row: values, attributions, probability."""
     features = features or cf.features
     bc = _broadcast(df, cf)
     if parallelism == -1:
@@ -292,11 +292,11 @@ def tree_shap_wide(df: DataFrame, cf: CompiledForest, id_col: str = "reading_id"
         # tasks by a hash of the id (deterministic under recomputation).
         src = src.repartition(parallelism, id_col)
     out_fields = [src.schema[id_col]] + [T.StructField(f, T.DoubleType()) for f in features] + \
-        [T.StructField(f"phi_{f}", T.DoubleType()) for f in features]
+        [T.StructField(f"phi_{f}", T.DoubleType()) for f in features] + [T.StructField("failure_prob", T.DoubleType())]
     out_schema = T.StructType(out_fields)
     arrow_schema = pa.schema(
         [pa.field(id_col, pa.int64())] + [pa.field(f, pa.float64()) for f in features]
-        + [pa.field(f"phi_{f}", pa.float64()) for f in features]
+        + [pa.field(f"phi_{f}", pa.float64()) for f in features] + [pa.field("failure_prob", pa.float64())]
     )
 
     def kernel(batches):
@@ -306,7 +306,7 @@ def tree_shap_wide(df: DataFrame, cf: CompiledForest, id_col: str = "reading_id"
             phi = shap_values(model, X)
             yield pa.RecordBatch.from_arrays(
                 [b.column(0)] + [pa.array(X[:, i]) for i in range(len(features))]
-                + [pa.array(phi[:, i]) for i in range(len(features))],
+                + [pa.array(phi[:, i]) for i in range(len(features))] + [pa.array(predict_proba(model, X))],
                 schema=arrow_schema,
             )
 

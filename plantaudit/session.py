@@ -57,3 +57,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a job's intermediate table."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it back."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def fresh_folder(spark: SparkSession, prefix: str) -> str:
+    """A new, unused folder name under the shared checkpoint folder."""
+    import uuid
+    return os.path.join(checkpoint_dir(spark), f"{prefix}-{uuid.uuid4().hex}")
