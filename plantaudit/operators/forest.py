@@ -40,7 +40,7 @@ class LeafGroup:
     hi: np.ndarray
     z: np.ndarray      # (L, d) product of child/parent cover ratios on that feature's edges
     value: np.ndarray  # (L,) leaf value
-    onehot: np.ndarray = field(default=None)  # (L * d, n_features)
+    onehot: tuple = field(default=None)  # (column order, run starts, feature of each run)
     table: np.ndarray | None = None  # (L, 2**d, d) attributions per in/out pattern, or None
 
 
@@ -139,9 +139,15 @@ def compile_forest(rows: list, features: list[str] | None = None) -> CompiledFor
             val[i] = v
             for k, (j, (l_, h_, z_)) in enumerate(items):
                 fe[i, k], lo[i, k], hi[i, k], z[i, k] = j, l_, h_, z_
-        onehot = np.zeros((n_l * dd, len(features)))
-        if d > 0:
-            onehot[np.arange(n_l * dd), fe.reshape(-1)] = 1.0
+        # Scatter plan: flat (leaf, slot) columns sorted by feature, with the
+        # start of each feature's run, so attributions are summed per feature
+        # with reduceat (no BLAS call, hence no thread oversubscription when
+        # many tasks share an executor).
+        flat_fe = fe.reshape(-1)
+        perm = np.argsort(flat_fe, kind="stable")
+        sorted_fe = flat_fe[perm]
+        starts = np.flatnonzero(np.r_[True, sorted_fe[1:] != sorted_fe[:-1]])
+        onehot = (perm, starts, sorted_fe[starts])
         table = _pattern_table(z, val) if n_l * (2 ** d) * d <= MAX_TABLE_CELLS else None
         leaf_groups.append(LeafGroup(fe, lo, hi, z, val, onehot, table))
     return CompiledForest(features, len(trees), feat, thr, left, right, value, roots, max_depth, leaf_groups)
@@ -230,7 +236,9 @@ def shap_values(cf: CompiledForest, X: np.ndarray, target_cells: float = 4e6) ->
             else:
                 oz = inside.astype(np.float64) - g.z
                 contrib = g.value[None, :, None] * oz * _integral_weights(g.z, oz, d)
-            phi[s:s + step] += contrib.reshape(xs.shape[0], n_l * d) @ g.onehot
+            perm, starts, present = g.onehot
+            sums = np.add.reduceat(contrib.reshape(xs.shape[0], n_l * d)[:, perm], starts, axis=1)
+            phi[s:s + step, present] += sums
     return phi / cf.n_trees
 
 

@@ -55,14 +55,15 @@ def normalise_readings(df: DataFrame) -> DataFrame:
 def clean_readings(df: DataFrame, validate: bool = False) -> DataFrame:
     """The curated readings: normalised, one row per reading_id.
 
-    Redelivered copies are identical, so keeping any one is exact. The
-    de-duplication is a hash aggregate on reading_id with map-side partial
-    aggregation, which also removes copies inside each input split before the
-    shuffle.
+    Redelivered copies are identical in every column, so removing whole-row
+    duplicates is exact. ``distinct`` plans as a hash aggregate with map-side
+    partial aggregation (copies inside one input split vanish before the
+    shuffle); de-duplicating on reading_id alone would need ``first()`` over
+    string columns, which Spark plans as a sort-based aggregate.
     """
     if validate:
         require_columns(df)
-    return normalise_readings(df).dropDuplicates(["reading_id"])
+    return normalise_readings(df).distinct()
 
 
 def load_clean_readings(spark: SparkSession, root: str, validate: bool = False) -> DataFrame:

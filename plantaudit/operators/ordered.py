@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantaudit.session import cut_lineage
+
 BUCKET = "_bucket"
 
 
@@ -69,6 +71,10 @@ def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: list[fl
     (keys..., p, n, q); groups with no non-null values get no row.
     """
     counts = long.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    # The per-value counts feed four sub-plans (cuts, bucket totals, running
+    # sums, group sizes); materialising them once in the shared checkpoint
+    # folder keeps the input from being scanned and aggregated four times.
+    counts = cut_lineage(counts)
     cum = running_counts(counts, keys, value, ["_n"], buckets=buckets)
     cum = cum.select(*keys, value, (F.col("cum__n") - F.col("_n")).alias("_before"), F.col("cum__n").alias("_upto"))
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("n"))
