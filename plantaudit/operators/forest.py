@@ -97,9 +97,13 @@ def compile_forest(rows: list, features: list[str] | None = None) -> CompiledFor
                 if r["feature"] not in fidx:
                     raise ValueError(f"tree {t} splits on unknown feature {r['feature']!r}")
                 feat[g] = fidx[r["feature"]]
-                thr[g] = float(r["threshold"])
-                left[g] = off + int(r["left_child"])
-                right[g] = off + int(r["right_child"])
+                # A NULL threshold never compares true (the row goes right); a
+                # missing child makes the node act as a leaf on that branch.
+                thr[g] = float(r["threshold"]) if r["threshold"] is not None else np.nan
+                if r["left_child"] is not None:
+                    left[g] = off + int(r["left_child"])
+                if r["right_child"] is not None:
+                    right[g] = off + int(r["right_child"])
     roots = np.array([offsets[t] for t in trees], dtype=np.int64)
 
     # Leaf paths for TreeSHAP: per leaf, per distinct feature on the path, the
@@ -119,13 +123,20 @@ def compile_forest(rows: list, features: list[str] | None = None) -> CompiledFor
             for child, is_left in ((int(left[g]), True), (int(right[g]), False)):
                 lo, hi, z = path.get(j, (-np.inf, np.inf, 1.0))
                 ratio = cover[child] / cover[g] if cover[g] > 0 else 0.0
-                if is_left:
+                if np.isnan(t_):
+                    # Nobody goes left past a NULL threshold; everybody goes right.
+                    lo, hi = (np.inf, np.inf) if is_left else (lo, hi)
+                elif is_left:
                     hi = min(hi, t_)
                 else:
                     lo = max(lo, t_)
                 p2 = dict(path)
                 p2[j] = (lo, hi, z * ratio)
-                stack.append((child, p2, depth + 1))
+                if child == g:
+                    items = sorted(p2.items())
+                    groups.setdefault(len(items), []).append((items, value[g]))
+                else:
+                    stack.append((child, p2, depth + 1))
     leaf_groups = []
     for d, leaves in sorted(groups.items()):
         n_l = len(leaves)
