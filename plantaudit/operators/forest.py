@@ -42,6 +42,7 @@ class LeafGroup:
     value: np.ndarray  # (L,) leaf value
     onehot: tuple = field(default=None)  # (column order, run starts, feature of each run)
     table: np.ndarray | None = None  # (L, 2**d, d) attributions per in/out pattern, or None
+    wide: np.ndarray | None = None   # table spread over all features; built lazily where used
 
 
 @dataclass
@@ -233,17 +234,25 @@ def shap_values(cf: CompiledForest, X: np.ndarray, target_cells: float = 4e6) ->
         n_l, d = g.feat.shape
         if not np.any(g.value):
             continue
-        step = max(1, int(target_cells // (n_l * d)))
-        pow2 = (1 << np.arange(d)).astype(np.int64)
-        n_pat = 2 ** d
-        leaf_base = (np.arange(n_l) * n_pat)[None, :]
-        flat = g.table.reshape(n_l * n_pat, d) if g.table is not None else None
+        wide = _wide_table(g, m)
+        step = max(1, int(target_cells // (n_l * (m if wide is not None else d))))
+        leaf_base = (np.arange(n_l) * (2 ** d))[None, :]
         for s in range(0, n, step):
             xs = X[s:s + step][:, g.feat]                      # (b, L, d)
             inside = (xs > g.lo) & (xs <= g.hi)
+            if wide is not None:
+                # Pack the d in/out bits into the pattern number, then look the
+                # per-feature attributions up and sum over leaves.
+                pattern = inside[..., 0].astype(np.int64)
+                for k in range(1, d):
+                    pattern |= inside[..., k].astype(np.int64) << k
+                phi[s:s + step] += np.take(wide, leaf_base + pattern, axis=0).sum(axis=1)
+                continue
             if g.table is not None:
-                pattern = inside.astype(np.int64) @ pow2       # (b, L)
-                contrib = np.take(flat, leaf_base + pattern, axis=0)  # (b, L, d)
+                pattern = inside[..., 0].astype(np.int64)
+                for k in range(1, d):
+                    pattern |= inside[..., k].astype(np.int64) << k
+                contrib = np.take(g.table.reshape(n_l * (2 ** d), d), leaf_base + pattern, axis=0)
             else:
                 oz = inside.astype(np.float64) - g.z
                 contrib = g.value[None, :, None] * oz * _integral_weights(g.z, oz, d)
@@ -253,6 +262,27 @@ def shap_values(cf: CompiledForest, X: np.ndarray, target_cells: float = 4e6) ->
     return phi / cf.n_trees
 
 
+def _wide_table(g: LeafGroup, m: int) -> np.ndarray | None:
+    """The pattern table spread over all m features, (L * 2**d, m), built once per process.
+
+    Spreading each leaf's d attributions into their feature columns lets a row
+    sum the looked-up rows directly instead of permuting and reducing them.
+    The broadcast carries only the compact (L, 2**d, d) table.
+    """
+    if g.table is None:
+        return None
+    n_l, n_pat, d = g.table.shape
+    if n_l * n_pat * m > MAX_TABLE_CELLS:
+        return None
+    if g.wide is None:
+        wide = np.zeros((n_l, n_pat, m))
+        rows = np.arange(n_l)
+        for k in range(d):
+            wide[rows, :, g.feat[:, k]] += g.table[:, :, k]
+        g.wide = wide.reshape(n_l * n_pat, m)
+    return g.wide
+
+
 def _feature_matrix(batch: pa.RecordBatch, features: list[str]) -> np.ndarray:
     if batch.num_rows == 0:
         return np.zeros((0, len(features)))
