@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from plantaudit import schema as S
 from plantaudit.functions.columns import col
-from plantaudit.operators.ordered import exact_quantiles
+from plantaudit.operators.ordered import quantiles_from_counts, value_counts
+from plantaudit.session import cut_lineage
 
 
 def type_code_documented(machine_type: str | Column = "machine_type",
@@ -87,17 +88,24 @@ def fill_values(derived: DataFrame, cols: list[str] | None = None, exact: bool =
     the given rank error. Only these ten numbers reach the driver.
     """
     cols = cols or S.CONTINUOUS_FEATURES
+    if not exact:
+        rows = {r["feature"]: r["q"] for r in approx_medians(derived, cols, relative_error).collect()}
+        fills = {c: float(rows[c]) if rows.get(c) is not None else 0.0 for c in cols}
+        fills["type_code"] = type_code_mode(derived)
+        return fills
+    # One pass counts every distinct value of the nine continuous features and
+    # of type_code; the medians and the mode are both read off those counts.
     long = derived.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                            for c in cols])).alias("kv")
+                            for c in [*cols, "type_code"]])).alias("kv")
     ).select("kv.feature", "kv.value")
-    if exact:
-        med = exact_quantiles(long, ["feature"], "value", [0.5])
-        rows = {r["feature"]: r["q"] for r in med.collect()}
-    else:
-        rows = {r["feature"]: r["q"] for r in approx_medians(derived, cols, relative_error).collect()}
+    counts = cut_lineage(value_counts(long, ["feature"], "value"))
+    med = quantiles_from_counts(counts.where(F.col("feature") != "type_code"), ["feature"], "value", [0.5])
+    rows = {r["feature"]: r["q"] for r in med.collect()}
     fills = {c: float(rows[c]) if rows.get(c) is not None else 0.0 for c in cols}
-    fills["type_code"] = type_code_mode(derived)
+    top = counts.where(F.col("feature") == "type_code") \
+        .orderBy(F.desc("_n"), F.asc("value")).select("value").first()
+    fills["type_code"] = int(top["value"]) if top else 0
     return fills
 
 

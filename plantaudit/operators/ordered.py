@@ -70,11 +70,21 @@ def exact_quantiles(long: DataFrame, keys: list[str], value: str, probs: list[fl
     of an even count is the mean of the two middle values). Returns
     (keys..., p, n, q); groups with no non-null values get no row.
     """
-    counts = long.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     # The per-value counts feed four sub-plans (cuts, bucket totals, running
     # sums, group sizes); materialising them once in the shared checkpoint
     # folder keeps the input from being scanned and aggregated four times.
-    counts = cut_lineage(counts)
+    counts = cut_lineage(value_counts(long, keys, value))
+    return quantiles_from_counts(counts, keys, value, probs, buckets)
+
+
+def value_counts(long: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """(keys..., value, _n): rows per distinct non-null value, partially aggregated map-side."""
+    return long.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, probs: list[float],
+                          buckets: int = 64) -> DataFrame:
+    """``exact_quantiles`` over per-value counts as made by ``value_counts``."""
     cum = running_counts(counts, keys, value, ["_n"], buckets=buckets)
     cum = cum.select(*keys, value, (F.col("cum__n") - F.col("_n")).alias("_before"), F.col("cum__n").alias("_upto"))
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("n"))
