@@ -160,6 +160,25 @@ def test_ks_matches_brute_force(spark):
     assert (r["n_base"], r["n_current"]) == (700, 500)
 
 
+def test_approx_ks_report_within_stated_error(spark):
+    # Rounded values give many ties; NULLs on both sides must be ignored.
+    rng = np.random.default_rng(11)
+    a = np.round(rng.normal(0, 1, 3000), 2)
+    b = np.round(rng.normal(0.1, 1.2, 2500), 2)
+    rows = [(True, float(v), float(v) * 2) for v in a] + [(False, float(v), None) for v in b[:100]] \
+        + [(False, float(v), float(v) * 2) for v in b[100:]] + [(True, None, 1.0)]
+    df = spark.createDataFrame(rows, "base boolean, x double, y double")
+    got = {r["feature"]: r for r in D.approx_ks_report(df, ["x", "y"], F.col("base")).collect()}
+    for f, (sa, sb) in {"x": (a, b), "y": (np.r_[a * 2, 1.0], b[100:] * 2)}.items():
+        grid = np.union1d(sa, sb)
+        exact = max(abs((sa <= v).mean() - (sb <= v).mean()) for v in grid)
+        r = got[f]
+        assert abs(r["ks_statistic"] - exact) <= 0.002
+        assert (r["n_base"], r["n_current"]) == (len(sa), len(sb))
+        assert r["train_mean"] == pytest.approx(sa.mean()) and r["test_std"] == pytest.approx(sb.std())
+        assert r["drift_detected"] == (r["p_value"] < 0.05)
+
+
 def test_ks_ties_and_p_value(spark):
     df = spark.createDataFrame([(True, float(v)) for v in (1, 2, 3, 4)] + [(False, float(v)) for v in (3, 4, 5, 6)],
                                "base boolean, x double")
