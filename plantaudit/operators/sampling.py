@@ -32,15 +32,26 @@ def _largest_remainder(n_by_class: dict, t: int) -> dict:
     return base
 
 
-def _quota_split(df: DataFrame, strata: str | None, quotas_fn, seed: int, id_col: str) -> DataFrame:
+def _with_buckets(df: DataFrame, strata: str | None, seed: int, id_col: str) -> DataFrame:
     h = row_hash(seed, id_col)
     key = F.col(strata) if strata else F.lit(0)
-    base = df.select("*", key.alias("_stratum"), h.alias("_h"),
+    return df.select("*", key.alias("_stratum"), h.alias("_h"),
                      (F.shiftright(h, 64 - HASH_BITS) + (1 << (HASH_BITS - 1))).alias("_b"))
-    counts = base.groupBy("_stratum", "_b").count().collect()
+
+
+def _bucket_counts(df: DataFrame, strata: str | None, seed: int, id_col: str) -> dict:
+    """{stratum: {bucket: rows}}: at most strata x 4096 numbers reach the driver."""
     per: dict = {}
-    for r in counts:
+    for r in _with_buckets(df, strata, seed, id_col).groupBy("_stratum", "_b").count().collect():
         per.setdefault(r["_stratum"], {})[r["_b"]] = r["count"]
+    return per
+
+
+def _quota_split(df: DataFrame, strata: str | None, quotas_fn, seed: int, id_col: str,
+                 per: dict | None = None) -> DataFrame:
+    base = _with_buckets(df, strata, seed, id_col)
+    if per is None:
+        per = _bucket_counts(df, strata, seed, id_col)
     quotas = quotas_fn({c: sum(v.values()) for c, v in per.items()})
     cut_rows = []
     for c, buckets in per.items():
@@ -71,12 +82,15 @@ def stratified_split(prepared: DataFrame, label: str = "failure", test_size: flo
     The test set has ceil(test_size * n) rows, shared among classes by largest
     remainder. Returns the input columns plus ``split``.
     """
-    sizes = {r[label]: r["count"] for r in prepared.groupBy(label).count().collect()}
+    # Class sizes are the per-class sums of the hash-bucket counts, so one
+    # pass over the input serves both the fallback check and the quotas.
+    per = _bucket_counts(prepared, label, seed, id_col)
+    sizes = {c: sum(v.values()) for c, v in per.items()}
     n = sum(sizes.values())
     if n == 0 or min(sizes.values()) < 2:
         return random_split(prepared, test_size, seed, id_col)
     t = math.ceil(test_size * n - 1e-9)
-    return _quota_split(prepared, label, lambda by: _largest_remainder(by, t), seed, id_col)
+    return _quota_split(prepared, label, lambda by: _largest_remainder(by, t), seed, id_col, per)
 
 
 def random_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, id_col: str = "reading_id") -> DataFrame:
