@@ -57,6 +57,20 @@ def equity_by_site_month(spark: SparkSession, root: str) -> DataFrame:
     return E.equity_by_site_month(scored(spark, root))
 
 
+def fnr_disparity_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """The FNR disparity verdict per site and UTC calendar month.
+
+    A plant whose machine types are missed at very different rates is flagged
+    even when the fleet-wide figures look balanced. Confusion counts are one
+    hash aggregate keyed by (site, month, machine_type); the verdict is a
+    second, small aggregate over those rows.
+    """
+    s = scored(spark, root).withColumn("month", F.trunc(F.to_date("ts"), "month"))
+    keys = ["site", "month"]
+    metrics = E.segment_metrics(E.confusion_by_segment(s, "machine_type", by=keys), "machine_type", by=keys)
+    return E.fnr_disparity(metrics, "machine_type", by=keys)
+
+
 def machine_miss_ranking(spark: SparkSession, root: str) -> DataFrame:
     return E.machine_miss_ranking(scored(spark, root))
 

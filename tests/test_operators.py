@@ -237,6 +237,26 @@ def test_fnr_disparity_flags_a_perfect_model(spark):
     assert math.isinf(r["fnr_ratio"]) and r["bias_detected_due_to_fnr"] and r["worst_type"] == "L"
 
 
+def test_fnr_disparity_per_group_matches_brute_force(spark):
+    # Site A has two types; site B only one (no verdict); a NULL type is left out.
+    rows = [("A", "L", 1, 0), ("A", "L", 1, 1), ("A", "L", 0, 0), ("A", "M", 1, 1), ("A", "M", 1, 1),
+            ("A", "H", 0, 1), ("A", None, 1, 0), ("B", "L", 1, 0), ("B", "L", 0, 0)]
+    scored = spark.createDataFrame(rows, "site string, machine_type string, failure int, prediction int")
+    metrics = E.segment_metrics(E.confusion_by_segment(scored, by=["site"]), by=["site"])
+    got = {r["site"]: r for r in E.fnr_disparity(metrics, by=["site"]).collect()}
+    assert set(got) == {"A"}
+    fnr = {}
+    for t in ("L", "M", "H"):
+        pos = [p for s_, m, y, p in rows if s_ == "A" and m == t and y == 1]
+        # A type with no actual failures has rate 0 (zero denominator).
+        fnr[t] = (sum(1 for p in pos if p == 0) / len(pos)) if pos else 0.0
+    known = list(fnr.values())
+    r = got["A"]
+    assert (r["min_fnr"], r["max_fnr"]) == (min(known), max(known))
+    assert r["worst_type"] == "L" and math.isinf(r["fnr_ratio"]) and r["by_difference"]
+    assert r["fnr_by_type"] == fnr
+
+
 def test_document_validity_and_current_write(spark):
     # Made-up documents: a valid object, a truncated one, a null body, bare Infinity, two CSV shapes.
     docs = spark.createDataFrame([
