@@ -141,6 +141,18 @@ SELECT machine_type, count(*) AS rows, count(*) FILTER (failure = 1 AND predicti
   count(*) FILTER (failure = 0 AND prediction = 0) AS tn
 FROM scored WHERE machine_type IS NOT NULL GROUP BY machine_type"""
 
+EQUITY_BY_SITE_MONTH = "WITH " + SCORED_CTE + """,
+c AS (
+  SELECT site, CAST(date_trunc('month', ts) AS DATE) AS month, machine_type, count(*) AS rows,
+    count(*) FILTER (failure = 1 AND prediction = 1) AS tp, count(*) FILTER (failure = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (failure = 1 AND prediction = 0) AS fn, count(*) FILTER (failure = 0 AND prediction = 0) AS tn
+  FROM scored WHERE machine_type IS NOT NULL GROUP BY ALL)
+SELECT site, month, machine_type, rows, tp, fp, fn, tn,
+  coalesce(fn / nullif(fn + tp, 0), 0) AS false_negative_rate,
+  coalesce(fp / nullif(fp + tn, 0), 0) AS false_positive_rate,
+  coalesce((tp + fp) / nullif(rows, 0), 0) AS predicted_failure_rate
+FROM c"""
+
 OVERALL_METRICS = "WITH " + SCORED_CTE + """,
 c AS (SELECT count(*) FILTER (failure = 1 AND prediction = 1) AS tp,
   count(*) FILTER (failure = 0 AND prediction = 1) AS fp, count(*) FILTER (failure = 1 AND prediction = 0) AS fn,
@@ -242,6 +254,7 @@ BY_QUERY = {
     "score_with_forest": SCORE_WITH_FOREST,
     "confusion_by_segment": CONFUSION_BY_SEGMENT,
     "overall_metrics": OVERALL_METRICS,
+    "equity_by_site_month": EQUITY_BY_SITE_MONTH,
     "drift_moments": DRIFT_MOMENTS,
     "ks_statistic": KS_STATISTIC,
     "ingest_oversight_log": INGEST_OVERSIGHT_LOG,
