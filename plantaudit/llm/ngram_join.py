@@ -176,7 +176,8 @@ def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataF
     classes = sets.where("n_shingles > 0").select("doc_id", "n_shingles", "key", F.explode("bands").alias("bands"))
     classes = classes.withColumn("node", F.xxhash64("key", F.col("bands")[0]))
 
-    keys = classes.select("node", F.explode(F.expr("slice(bands, 2, size(bands) - 1)")).alias("band"))
+    # Dealt out by band once, for the sums and for the join.
+    keys = classes.select("node", F.explode(F.expr("slice(bands, 2, size(bands) - 1)")).alias("band")).repartition("band")
     met = keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
     edges = keys.join(met.select("band", "a"), "band").select("a", F.col("node").alias("b"))
     groups = connected_groups(edges)
