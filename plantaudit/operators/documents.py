@@ -47,7 +47,11 @@ SCHEMAS = {
 def _json_valid(body: Column) -> Column:
     """True when the text parses as one JSON object (bare Infinity and NaN allowed as numbers)."""
     probe = F.from_json(body, f"_probe string, {CORRUPT} string", JSON_OPTIONS)
-    return body.isNotNull() & probe.isNotNull() & probe[CORRUPT].isNull()
+    # As the only item of an array, the text can have nothing before or after its object.
+    numbers = F.regexp_replace(body, r"-?\b(Infinity|NaN)\b", "0")
+    alone = F.try_parse_json(F.concat(F.lit("["), numbers, F.lit("]")))
+    one = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull() & body.rlike(r"^\s*\{")
+    return F.coalesce(probe.isNotNull() & probe[CORRUPT].isNull() & one, F.lit(False))
 
 
 def _csv_lines(body: Column) -> Column:
@@ -55,7 +59,10 @@ def _csv_lines(body: Column) -> Column:
 
 
 def _csv_fields(line: Column) -> Column:
-    return F.split(line, ",")
+    """The fields of a line; commas in double quotes don't part fields, and a doubled quote is one quote."""
+    parts = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    return F.transform(parts, lambda x: F.when(
+        x.rlike(r'^".*"$'), F.replace(F.regexp_extract(x, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))).otherwise(x))
 
 
 def _csv_data_lines(body: Column) -> Column:

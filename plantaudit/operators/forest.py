@@ -15,6 +15,8 @@ keeps the input's partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -376,12 +378,13 @@ def shap_long(wide: DataFrame, id_col: str = "reading_id", features: list[str] |
 
 # ---- node-table operators (pure DataFrame) ---------------------------------------------
 
-def node_table(nodes: DataFrame, max_levels: int = 256) -> DataFrame:
+def node_table(nodes: DataFrame) -> DataFrame:
     """Every node with depth, parent, leaf flag, cover, sample share, class-1 share and Gini.
 
     Parents come from one self-join on (tree_id, child id). Depth is found
-    breadth-first from the roots, one join per level; the node table is
-    model-sized, so each level is a small join.
+    breadth-first from the roots, one join per level, until no node is left; the
+    node table is model-sized, so each level is a small join. A link back to a node
+    above is not followed twice.
     """
     n = nodes.dropDuplicates(["tree_id", "node_id"])
     kids = n.select("tree_id", F.col("node_id").alias("parent_id"),
@@ -391,10 +394,14 @@ def node_table(nodes: DataFrame, max_levels: int = 256) -> DataFrame:
     links = kids.cache()
     frontier = n.where(F.col("node_id") == 0).select("tree_id", "node_id", F.lit(0).alias("depth"))
     levels = [frontier]
-    for level in range(1, max_levels):
+    for level in count(1):
         frontier = frontier.join(links.withColumnRenamed("node_id", "child"),
                                  (frontier["tree_id"] == links["tree_id"]) & (frontier["node_id"] == links["parent_id"])) \
-            .select(frontier["tree_id"], F.col("child").alias("node_id"), F.lit(level).alias("depth")).cache()
+            .select(frontier["tree_id"], F.col("child").alias("node_id"), F.lit(level).alias("depth"))
+        if level % 64 == 0:  # only a broken table with a link back gets this deep
+            reached = reduce(DataFrame.unionByName, levels).select("tree_id", "node_id")
+            frontier = frontier.join(reached, ["tree_id", "node_id"], "left_anti")
+        frontier = frontier.cache()
         if frontier.isEmpty():
             break
         levels.append(frontier)

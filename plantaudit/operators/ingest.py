@@ -52,8 +52,10 @@ def normalise_readings(df: DataFrame) -> DataFrame:
     return bound.select(*cols)
 
 
-def clean_readings(df: DataFrame, validate: bool = False) -> DataFrame:
-    """The curated readings: normalised, one row per reading_id.
+def clean_readings(df: DataFrame, validate: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """The curated readings: normalised, one row per reading_id; with ``columns``, these and reading_id only.
+
+    Naming the columns that are needed keeps the others out of the scan and of the shuffle.
 
     Redelivered copies are identical in every column, so removing whole-row
     duplicates is exact. ``distinct`` plans as a hash aggregate with map-side
@@ -63,11 +65,14 @@ def clean_readings(df: DataFrame, validate: bool = False) -> DataFrame:
     """
     if validate:
         require_columns(df)
-    return normalise_readings(df).distinct()
+    rows = normalise_readings(df)
+    if columns is not None:
+        rows = rows.select(*[c for c in rows.columns if c == "reading_id" or c in columns])
+    return rows.distinct()
 
 
-def load_clean_readings(spark: SparkSession, root: str, validate: bool = False) -> DataFrame:
-    return clean_readings(spark.read.parquet(table_path(root, "readings")), validate=validate)
+def load_clean_readings(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return clean_readings(spark.read.parquet(table_path(root, "readings")), columns=columns)
 
 
 def write_curated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -76,8 +81,6 @@ def write_curated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     With dynamic partition overwrite only the days present in ``df`` are
     replaced, so a rerun of one delivery is idempotent.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.withColumn("day", F.to_date("ts"))
        .repartitionByRange("day", "reading_id")
-       .write.mode(mode).partitionBy("day").parquet(path))
+       .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))

@@ -12,22 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from plantaudit.operators import forest as FO
 from plantaudit.operators.features import prepare_features
 from plantaudit.operators.ingest import load_clean_readings
+from plantaudit.sources import store
 from plantaudit.sources.tables import read_forest_nodes, table_path
 
-_FORESTS: dict[str, FO.CompiledForest] = {}
+_FORESTS: dict[tuple[str, int], FO.CompiledForest] = {}
 
+# What the prepared features and the columns beside them are made from.
+_FEATURE_SOURCES = ["machine_id", "machine_type", "site", "ts", "air_temp_k", "process_temp_k", "speed_rpm",
+                    "torque_nm", "tool_wear_min", "failure"]
 
-def clean(spark: SparkSession, root: str) -> DataFrame:
-    return load_clean_readings(spark, root)
+
+def clean(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return load_clean_readings(spark, root, columns)
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_features(clean(spark, root))
+    return prepare_features(clean(spark, root, _FEATURE_SOURCES))
 
 
 def saved_forest(spark: SparkSession, root: str) -> FO.CompiledForest:
-    """The saved ensemble, compiled once per process and location."""
-    key = table_path(root, "forest_nodes")
+    """The saved ensemble, compiled once per process for each version of its table."""
+    path = table_path(root, "forest_nodes")
+    key = path, store.modified(spark, path)
     if key not in _FORESTS:
         _FORESTS[key] = FO.compile_forest(FO.load_nodes(read_forest_nodes(spark, root)))
     return _FORESTS[key]

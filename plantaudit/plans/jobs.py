@@ -163,7 +163,7 @@ def audit_run(spark: SparkSession, root: str, run_id: int = 1, out_root: str | N
             status.append((name, "ok", None))
             return True
         except Exception as exc:
-            status.append((name, "failed", f"{type(exc).__name__}: {exc}"[:2000]))
+            status.append((name, "failed", f"{type(exc).__name__}: {exc}"))
             traceback.print_exc()
             return False
 
@@ -181,10 +181,11 @@ def audit_run(spark: SparkSession, root: str, run_id: int = 1, out_root: str | N
         model = ML.train_forest(SA.balanced_weights(train_rows))
         path = store.run_path(out_root, "models", run_id)
         model.write().overwrite().save(path)
+        ML.mllib_node_table(spark, path).coalesce(1).write.parquet(os.path.join(path, "nodes"))
         ctx.update(split=split, model=model, path=path, test=test_rows, train=train_rows)
         scored_test = ML.score_mllib(model, test_rows)
-        docs.append(_doc(spark, run_id, "model_metrics", _metrics_doc(model, scored_test, sizes, as_of),
-                         dt.datetime.now()))
+        docs.append(cut_lineage(_doc(spark, run_id, "model_metrics", _metrics_doc(model, scored_test, sizes, as_of),
+                         dt.datetime.now())))
         ctx["forest"] = FO.compile_forest(FO.load_nodes(ML.mllib_node_table(spark, path)))
         ctx["examples"] = SA.first_per_class(test_rows).select(
             "reading_id", F.when(F.col("failure") == 1, "failure").otherwise("non_failure").alias("sample_type"))
@@ -195,7 +196,7 @@ def audit_run(spark: SparkSession, root: str, run_id: int = 1, out_root: str | N
         nb = LI.neighbours(rows, bins)
         coef = LI.solve_ridge(LI.gram_sums(FO.score(nb, ctx["forest"])))
         expl = coef.join(LI.row_conditions(rows, bins), ["reading_id", "feature"])
-        docs.append(_doc(spark, run_id, "lime_meta", _lime_doc(expl, ctx["examples"]), dt.datetime.now()))
+        docs.append(cut_lineage(_doc(spark, run_id, "lime_meta", _lime_doc(expl, ctx["examples"]), dt.datetime.now())))
 
     def shap():
         cf = ctx["forest"]
@@ -204,33 +205,29 @@ def audit_run(spark: SparkSession, root: str, run_id: int = 1, out_root: str | N
         wide_ex = FO.tree_shap_wide(rows, cf)
         nodes = ML.mllib_node_table(spark, ctx["path"])
         base = FO.shap_base_value(nodes).where(F.col("class_label") == 1).first()["base_value"]
-        docs.append(_doc(spark, run_id, "shap_meta", _shap_doc(wide_test, wide_ex, ctx["examples"], base),
-                         dt.datetime.now()))
+        docs.append(cut_lineage(_doc(spark, run_id, "shap_meta", _shap_doc(wide_test, wide_ex, ctx["examples"], base),
+                         dt.datetime.now())))
 
     def drift():
         split = ctx["split"]
         report = D.drift_report_sided(split, S.FEATURES, F.col("split") == "train")
-        docs.append(_doc(spark, run_id, "drift_report", _drift_doc(report), dt.datetime.now()))
+        docs.append(cut_lineage(_doc(spark, run_id, "drift_report", _drift_doc(report), dt.datetime.now())))
 
     def equity():
         scored = FO.score(ctx["prepared"], ctx["forest"])
-        docs.append(_doc(spark, run_id, "fairness_report", _fairness_doc(scored, as_of), dt.datetime.now()))
+        docs.append(cut_lineage(_doc(spark, run_id, "fairness_report", _fairness_doc(scored, as_of), dt.datetime.now())))
 
     ok = stage("prepare", prepare) and stage("train", train)
     if ok:
         for name, fn in (("lime", lime), ("shap", shap), ("drift", drift), ("equity", equity)):
             stage(name, fn)
-        written = []
-        for d in docs:
-            written.append(d)
-        if written:
-            all_docs = written[0]
-            for d in written[1:]:
-                all_docs = all_docs.unionByName(d)
-            store.write_run_table(all_docs.drop("run_id"), out_root, "documents", run_id)
+        all_docs = docs[0]
+        for d in docs[1:]:
+            all_docs = all_docs.unionByName(d)
+        store.write_run_table(all_docs.drop("run_id"), out_root, "documents", run_id)
     else:
         for name in STAGES[len(status):]:
-            status.append((name, "skipped", "an earlier stage failed"))
+            status.append((name, "failed", "not run: an earlier stage failed"))
     table = spark.createDataFrame(status, "stage string, status string, error string")
     store.write_run_table(table, out_root, "stages", run_id)
     if not ok:
@@ -279,7 +276,7 @@ def compliance_report(spark: SparkSession, root: str, out_root: str | None = Non
     log = OV.normalise_log(read_oversight_source(spark, root))
     OV.earliest(log, 3).write.mode("overwrite").parquet(os.path.join(out_root, "oversight_summary"))
     return spark.read.parquet(os.path.join(out_root, "summary")).select(
-        "run_id", "test_accuracy", "full_accuracy", "precision", "recall", "f1_score", "drift", "equity",
+        F.col("run_id").cast("bigint").alias("run_id"), "test_accuracy", "full_accuracy", "precision", "recall", "f1_score", "drift", "equity",
         "demographic_parity", "explainability", "timestamp")
 
 
@@ -334,7 +331,7 @@ def run_all(spark: SparkSession, root: str, run_id: int | None = None, out_root:
     out_root = out_root or fresh_folder(spark, "runs")
     if run_id is None:
         stored = read_run_documents(spark, root).agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m")).first()["m"]
-        run_id = int(stored) + 1
+        run_id = max([int(stored), *store.model_versions(spark, out_root)]) + 1
     audit_run(spark, root, run_id, out_root)
     summary = compliance_report(spark, root, os.path.join(out_root, "report"), as_of, audit_root=out_root)
     return summary.where(F.col("run_id") == run_id)
@@ -362,7 +359,6 @@ def merge_deliveries(spark: SparkSession, source: DataFrame, target: str, dates_
     if store.exists(spark, applied_path):
         done = {r["delivery"] for r in spark.read.parquet(applied_path).collect()}
     pending = [d for d in all_dates if d not in done]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for i in range(0, len(pending), dates_per_merge):
         batch = pending[i:i + dates_per_merge]
         delivered = norm.where(F.col("delivery").isin(batch)).drop("delivery") \
@@ -375,7 +371,8 @@ def merge_deliveries(spark: SparkSession, source: DataFrame, target: str, dates_
             merged = cut_lineage(kept.unionByName(delivered.select(*kept.columns)))
         else:
             merged = delivered
-        merged.repartitionByRange("day", "reading_id").write.mode("overwrite").partitionBy("day").parquet(table)
+        merged.repartitionByRange("day", "reading_id").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
         spark.createDataFrame([(d,) for d in batch], "delivery date").write.mode("append").parquet(applied_path)
     return spark.read.parquet(table).drop("day")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,19 @@ from plantaudit.operators import features as FE
 from plantaudit.operators import ingest as IN
 from plantaudit.operators import profile as PR
 from plantaudit.plans.common import clean, prepared
+from plantaudit.session import fresh_folder
 from plantaudit.sources.tables import read_raw_readings
 
 
-def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Curated readings: declared schema bound by name, validated, normalised, de-duplicated."""
-    return IN.clean_readings(read_raw_readings(spark, root), validate=True)
+def ingest_readings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the curated readings by day of ts under ``out_root/curated``, and return them.
+
+    The declared schema is bound by name; rows are validated, normalised and de-duplicated.
+    """
+    path = os.path.join(out_root or fresh_folder(spark, "readings"), "curated")
+    curated = IN.clean_readings(read_raw_readings(spark, root), validate=True)
+    IN.write_curated(curated, path)
+    return spark.read.schema(curated.schema).parquet(path)
 
 
 def required_columns_check(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +36,7 @@ def required_columns_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_size_grade(spark: SparkSession, root: str) -> DataFrame:
-    return PR.dataset_size_grade(clean(spark, root))
+    return PR.dataset_size_grade(clean(spark, root, []))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -35,11 +44,11 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return PR.class_distribution(clean(spark, root))
+    return PR.class_distribution(clean(spark, root, ["failure"]))
 
 
 def failure_mode_totals(spark: SparkSession, root: str) -> DataFrame:
-    return PR.failure_mode_totals(clean(spark, root))
+    return PR.failure_mode_totals(clean(spark, root, ["twf", "hdf", "pwf", "osf", "rnf"]))
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +56,7 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_machine_type(spark: SparkSession, root: str) -> DataFrame:
-    return FE.encode_machine_type(clean(spark, root))
+    return FE.encode_machine_type(clean(spark, root, ["machine_type"]))
 
 
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from plantaudit.operators import features as FE
 from plantaudit.plans.common import clean, saved_forest
 from plantaudit.session import fresh_folder
+from plantaudit.sources.tables import table_path
 from plantaudit.streaming import readings as ST
 
 
 def stream_ingest_readings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return ST.ingest_stream(spark, root, out_root or fresh_folder(spark, "stream-ingest"))
+    return ST.ingest_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-ingest"))
 
 
 def _fills(spark: SparkSession, root: str) -> dict:
@@ -21,16 +22,16 @@ def _fills(spark: SparkSession, root: str) -> dict:
 
 
 def stream_score_readings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    out = ST.score_stream(spark, root, out_root or fresh_folder(spark, "stream-score"), _fills(spark, root),
+    out = ST.score_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-score"), _fills(spark, root),
                           saved_forest(spark, root))
     return out.select("reading_id", "machine_type", "failure", "failure_prob", "no_failure_prob", "prediction")
 
 
 def stream_alert_feed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    out = ST.score_stream(spark, root, out_root or fresh_folder(spark, "stream-alerts"), _fills(spark, root),
+    out = ST.score_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-alerts"), _fills(spark, root),
                           saved_forest(spark, root), alerts_only=True)
     return out.select("reading_id", "machine_id", "site", "ts", "received_at", "failure_prob")
 
 
 def stream_failure_rates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return ST.failure_rate_stream(spark, root, out_root or fresh_folder(spark, "stream-rates"))
+    return ST.failure_rate_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-rates"))

@@ -25,16 +25,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file, or a folder's list of files, last changed."""
+    fs, p = _hadoop_fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
 def run_path(root: str, name: str, run_id: int) -> str:
     return os.path.join(root, name, f"run_id={int(run_id)}")
 
 
 def write_run_table(df: DataFrame, root: str, name: str, run_id: int, fmt: str = "parquet") -> str:
     """Write one run's result table, replacing only that run's earlier partition."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.withColumn("run_id", F.lit(int(run_id)).cast("long"))
-    w = out.write.mode("overwrite").partitionBy("run_id")
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
     path = os.path.join(root, name)
     if fmt == "csv":
         w.option("header", True).csv(path)

@@ -15,21 +15,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantaudit import schema as S
 from plantaudit.operators import features as FE
 from plantaudit.operators import forest as FO
 from plantaudit.operators import ingest as IN
-from plantaudit.session import fresh_folder
 from plantaudit.sources import store
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str = "readings.parquet",
-                files_per_trigger: int = 1) -> DataFrame:
-    """Stream the readings files of a folder, in arrival (file) order, with the declared schema."""
-    return (spark.readStream.format("parquet").schema(S.READINGS)
-            .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", files_per_trigger)
-            .load(folder))
+def read_stream(spark: SparkSession, table: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream a readings table, a single file or a folder of files, in arrival order with the declared schema."""
+    reader = spark.readStream.format("parquet").schema(S.READINGS).option("maxFilesPerTrigger", files_per_trigger)
+    if not store.is_folder(spark, table):  # a stream's source is a folder, here filtered to the one file
+        table, name = os.path.split(table)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.load(table)
 
 
 def _new_rows(batch: DataFrame, sink: str, spark: SparkSession) -> DataFrame:
@@ -38,17 +39,19 @@ def _new_rows(batch: DataFrame, sink: str, spark: SparkSession) -> DataFrame:
     if not store.exists(spark, sink):
         return rows
     days = [r["day"] for r in rows.select("day").distinct().collect()]
-    seen = spark.read.parquet(sink).where(F.col("day").isin(days)).select("reading_id")
+    seen = spark.read.schema("reading_id bigint, day date").parquet(sink).where(F.col("day").isin(days)).select("reading_id")
     return rows.join(seen, "reading_id", "left_anti")
 
 
 def _append_new(sink: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         new = _new_rows(batch, sink, spark)
         if transform is not None:
             new = transform(new)
         new.write.mode("append").partitionBy("day").parquet(sink)
+        batch.unpersist()
     return write
 
 
@@ -60,20 +63,27 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
         raise q.exception()
 
 
-def ingest_stream(spark: SparkSession, source_folder: str, out_root: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, table: str, out_root: str, files_per_trigger: int = 1) -> DataFrame:
     """Append each new reading_id, normalised, to the curated table under ``out_root/curated``."""
     sink = os.path.join(out_root, "curated")
-    stream = IN.normalise_readings(read_stream(spark, source_folder))
+    stream = IN.normalise_readings(read_stream(spark, table, files_per_trigger))
     _run(stream, _append_new(sink), os.path.join(out_root, "_checkpoints", "ingest"))
-    return spark.read.parquet(sink).select(*[f.name for f in S.READINGS.fields])
+    return _read_sink(spark, sink, S.READINGS)
 
 
-def score_stream(spark: SparkSession, source_folder: str, out_root: str, fills: dict,
-                 forest: FO.CompiledForest, alerts_only: bool = False) -> DataFrame:
+def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows of a sink, which may have had nothing to write yet."""
+    if not store.exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
+
+
+def score_stream(spark: SparkSession, table: str, out_root: str, fills: dict, forest: FO.CompiledForest,
+                 alerts_only: bool = False, files_per_trigger: int = 1) -> DataFrame:
     """Prepare each new reading with fixed fill values, score it, and append it (or only alerts)."""
     name = "alerts" if alerts_only else "scored"
     sink = os.path.join(out_root, name)
-    stream = IN.normalise_readings(read_stream(spark, source_folder))
+    stream = IN.normalise_readings(read_stream(spark, table, files_per_trigger))
 
     def transform(new: DataFrame) -> DataFrame:
         prepared = FE.impute(FE.derive_features(new), fills).select(
@@ -84,7 +94,8 @@ def score_stream(spark: SparkSession, source_folder: str, out_root: str, fills:
         return scored
 
     _run(stream, _append_new(sink, transform), os.path.join(out_root, "_checkpoints", name))
-    return spark.read.parquet(sink)
+    nothing = spark.createDataFrame([], S.READINGS).withColumn("day", F.to_date("ts"))
+    return _read_sink(spark, sink, transform(nothing).schema)
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
@@ -99,7 +110,7 @@ def _latest_version(spark: SparkSession, folder: str, before: int | None = None)
     return os.path.join(folder, names[-1]) if names else None
 
 
-def failure_rate_stream(spark: SparkSession, source_folder: str, out_root: str,
+def failure_rate_stream(spark: SparkSession, table: str, out_root: str, files_per_trigger: int = 1,
                         lateness: str = "8 days", window: str = "1 hour") -> DataFrame:
     """Hourly readings, failures and failure rate per machine type, in event time.
 
@@ -109,7 +120,7 @@ def failure_rate_stream(spark: SparkSession, source_folder: str, out_root: str,
     windows are merged into the sink table each micro-batch.
     """
     sink = os.path.join(out_root, "failure_rates")
-    stream = IN.normalise_readings(read_stream(spark, source_folder))
+    stream = IN.normalise_readings(read_stream(spark, table, files_per_trigger))
     agg = (stream.withWatermark("ts", lateness)
            .dropDuplicates(["reading_id", "ts"])
            .groupBy(F.window("ts", window).alias("w"), "machine_type")
