@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantaudit.llm.shared import save_table
+from plantaudit.llm.shared import join_keys, save_table
 from plantaudit.llm.words import Words, mix, spans_hash, split_words, text_slices, window_hashes
 
 _SECOND_BASE = 0x8CB92BA72F3D8DD7 | 1
@@ -97,10 +97,11 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         list_edges, "doc_id bigint, edge bigint, around bigint")
     found = save_table(found, "edges")
     repeated = (found.groupBy("edge").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
-                                          (F.min("around") == F.max("around")).alias("straight"))
-                .where("owner < last").select("edge", F.when(F.col("straight"), F.col("owner")).alias("owner")))
+                                          (F.min("around") == F.max("around")).alias("straight"), F.count("*").alias("n"))
+                .where("owner < last").select("edge", F.when(F.col("straight"), F.col("owner")).alias("owner"), "n"))
+    repeated = save_table(repeated, "repeated-edges")
     # An edge that only its owner is left to hold needs no second look, unless it is at a branch.
-    by_doc = (found.select("doc_id", "edge").join(repeated, "edge").where("owner is null or owner < doc_id")
+    by_doc = (join_keys(found.select("doc_id", "edge"), repeated, ["edge"]).where("owner is null or owner < doc_id")
               .groupBy("doc_id").agg(F.collect_set("edge").alias("known"),
                                      F.collect_set(F.when(F.col("owner").isNull(), F.col("edge"))).alias("branches")))
     suspects = save_table(docs.join(by_doc, "doc_id"), "repeat-suspects")
@@ -122,9 +123,10 @@ def find_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     windows = save_table(suspects.where("size(branches) > 0").mapInArrow(
         windows_at_branches, "doc_id bigint, body bigint, start bigint, h1 bigint, h2 bigint"), "windows")
-    owners = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where(
-        "owner < last").drop("last")
-    copied = (windows.join(owners, ["h1", "h2"]).where("owner < doc_id")
+    owners = save_table(windows.groupBy("h1", "h2").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .where("owner < last").drop("last"), "window-owners")
+    copied = (join_keys(windows, owners, ["h1", "h2"]).where("owner < doc_id")
               .groupBy("doc_id", "body").agg(F.collect_set("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,18 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_keys(rows: DataFrame, values: DataFrame, keys: list[str], common: int = 2000) -> DataFrame:
+    """Inner join of two written tables, however many rows share a key.
+
+    ``values`` has one row a key, with the number ``n`` of ``rows`` that have it. Keys with over 1/``common``
+    of all rows are fewer than ``common``, so these are broadcast and their rows stay in place. The other
+    rows are shuffled by key.
+    """
+    often = F.col("n") * common > rows.count()
+    hot, rest = F.broadcast(values.where(often).drop("n")), values.where(~often).drop("n")
+    return rows.join(hot, keys).unionByName(rows.join(hot.select(keys), keys, "left_anti").join(rest, keys))
+
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Label each node of an undirected graph with the smallest node it can reach.
 
