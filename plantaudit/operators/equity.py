@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plantaudit import schema as S
 from plantaudit.functions.columns import band, safe_div, type_position
+from plantaudit.session import cut_lineage
 
 
 def confusion_counts(label: str = "failure", prediction: str = "prediction") -> list[Column]:
@@ -157,6 +158,38 @@ def failure_scarcity(metrics_with_counts: DataFrame, segment: str = "machine_typ
     )
 
 
+def equity_report(scored: DataFrame) -> DataFrame:
+    """One row with the whole equity audit of a scored table.
+
+    Columns: bias_detected, overall_accuracy, overall_precision, overall_recall, overall_f1,
+    demographic_parity, by_type (rates, shares and bias score of each machine type) and fnr_analysis
+    (null unless miss rates differ too much). The rows are counted once per machine type; everything
+    else comes from these counts.
+    """
+    every = cut_lineage(scored.groupBy("machine_type").agg(*confusion_counts()))
+    cm = every.where(F.col("machine_type").isNotNull())
+    metrics = segment_metrics(cm)
+    rep = segment_representation(cm, every.agg(F.sum("rows").alias("total")))
+    bias = segment_bias(metrics).select("machine_type", "bias_score", "biased")
+    by_type = metrics.join(rep, "machine_type").join(bias, "machine_type").agg(
+        F.map_from_entries(F.collect_list(F.struct("machine_type", F.struct(
+            "accuracy", "precision", "recall", "f1_score", "actual_failure_rate", "predicted_failure_rate",
+            "false_positive_rate", "false_negative_rate", "sample_size", "expected_proportion",
+            "actual_proportion", "bias_score")))).alias("by_type"),
+        F.coalesce(F.bool_or("biased"), F.lit(False)).alias("_biased"))
+    fnr = fnr_disparity(metrics).where("bias_detected_due_to_fnr").select(F.struct(
+        "min_fnr", "max_fnr", "fnr_difference", "fnr_ratio", "fnr_by_type", "bias_detected_due_to_fnr",
+        F.concat(F.lit("Highest miss rate in type "), F.col("worst_type")).alias("warning")).alias("fnr_analysis"))
+    r = rates()
+    overall = every.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "tp", "fp", "fn", "tn")]).select(
+        r["accuracy"].alias("overall_accuracy"), r["precision"].alias("overall_precision"),
+        r["recall"].alias("overall_recall"), r["f1_score"].alias("overall_f1"))
+    parity = demographic_parity(metrics).select(F.col("parity").alias("demographic_parity"))
+    return overall.crossJoin(parity).crossJoin(by_type).join(fnr, F.lit(True), "left").select(
+        (F.col("_biased") | F.col("fnr_analysis").isNotNull()).alias("bias_detected"),
+        *overall.columns, "demographic_parity", "by_type", "fnr_analysis")
+
+
 def equity_by_site_month(scored: DataFrame) -> DataFrame:
     """Confusion counts and key rates per (site, UTC calendar month, machine type)."""
     with_month = scored.withColumn("month", F.trunc(F.to_date("ts"), "month"))

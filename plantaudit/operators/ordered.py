@@ -22,14 +22,26 @@ from pyspark.sql import functions as F
 from plantaudit.session import cut_lineage
 
 BUCKET = "_bucket"
+VALUES_PER_BUCKET = 1_000_000
+BROADCAST_GROUPS = 10_000
+
+
+def per_group(groups: DataFrame) -> DataFrame:
+    """A table of one or a few rows per group, written once; up to 10,000 rows are broadcast.
+
+    A join with it then leaves the values where they are, instead of sending each group's to one task.
+    """
+    groups = cut_lineage(groups)
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
 
 
 def _approx_bucket(counts: DataFrame, keys: list[str], value: str, buckets: int) -> DataFrame:
+    buckets = max(buckets, counts.count() // VALUES_PER_BUCKET)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*keys).agg(
         F.percentile_approx(F.col(value), probs, 10 * buckets).alias("_cuts")
     ) if keys else counts.agg(F.percentile_approx(F.col(value), probs, 10 * buckets).alias("_cuts"))
-    joined = counts.join(cuts, keys) if keys else counts.crossJoin(F.broadcast(cuts))
+    joined = counts.join(per_group(cuts), keys) if keys else counts.crossJoin(F.broadcast(cuts))
     bucket = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value)))
     return joined.withColumn(BUCKET, bucket).drop("_cuts")
 
@@ -100,7 +112,7 @@ def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, probs:
     in_lo = (F.col("_before") <= F.col("_lo")) & (F.col("_lo") < F.col("_upto"))
     in_hi = (F.col("_before") <= F.col("_hi")) & (F.col("_hi") < F.col("_upto"))
     cond = [F.col(f"_t_{k}") == F.col(k) for k in keys]
-    joined = t.join(cum, cond) if keys else t.crossJoin(cum)
+    joined = per_group(t).join(cum, cond) if keys else t.crossJoin(cum)
     hit = joined.where(in_lo | in_hi).select(
         *keys, "n", "p", "_frac",
         F.when(in_lo, F.col(value)).alias("_vlo"),

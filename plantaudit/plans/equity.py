@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantaudit.operators import equity as E
-from plantaudit.operators import forest as FO
-from plantaudit.plans.common import prepared, saved_forest, scored
+from plantaudit.plans.common import prepared, scored
 
 
 def score_with_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -53,6 +52,11 @@ def failure_scarcity(spark: SparkSession, root: str) -> DataFrame:
     return E.failure_scarcity(cm.join(E.segment_metrics(cm), "machine_type"))
 
 
+def equity_report(spark: SparkSession, root: str) -> DataFrame:
+    """The saved ensemble's equity audit in one row: overall figures, each machine type's, and the verdict."""
+    return E.equity_report(scored(spark, root))
+
+
 def equity_by_site_month(spark: SparkSession, root: str) -> DataFrame:
     return E.equity_by_site_month(scored(spark, root))
 
@@ -104,8 +108,3 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
                  n.alias("support")),
     )).alias("r"))
     return rows.select("r.label", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("long"))
-
-
-def model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Alias kept for composite jobs: the scored prepared readings with every column."""
-    return FO.score(prepared(spark, root), saved_forest(spark, root))

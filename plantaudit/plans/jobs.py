@@ -110,35 +110,9 @@ def _drift_doc(report: DataFrame) -> DataFrame:
 
 
 def _fairness_doc(scored: DataFrame, as_of: str) -> DataFrame:
-    cm = E.confusion_by_segment(scored)
-    metrics = E.segment_metrics(cm)
-    total = scored.agg(F.count(F.lit(1)).alias("total"))
-    rep = E.segment_representation(cm, total)
-    bias = E.segment_bias(metrics)
-    per_type = metrics.join(rep, "machine_type").join(bias.select("machine_type", "bias_score", "biased"),
-                                                      "machine_type")
-    by_type = per_type.agg(F.map_from_entries(F.collect_list(F.struct(
-        "machine_type",
-        F.struct(*[F.col(c) for c in ["accuracy", "precision", "recall", "f1_score", "actual_failure_rate",
-                                      "predicted_failure_rate", "false_positive_rate", "false_negative_rate",
-                                      "sample_size", "expected_proportion", "actual_proportion", "bias_score"]])
-    ))).alias("by_type"), F.max(F.col("biased").cast("int")).alias("_any_biased"))
-    fnr = E.fnr_disparity(metrics)
-    fnr_s = fnr.select(F.struct(
-        "min_fnr", "max_fnr", "fnr_difference", "fnr_ratio", "fnr_by_type", "bias_detected_due_to_fnr",
-        F.concat(F.lit("Highest miss rate in type "), F.col("worst_type")).alias("warning")).alias("fnr_analysis"),
-        F.col("bias_detected_due_to_fnr").alias("_fnr_flag"))
-    overall = E.overall_metrics(scored)
-    parity = E.demographic_parity(metrics)
-    j = overall.crossJoin(parity).crossJoin(by_type).join(fnr_s, how="left", on=F.lit(True))
-    flagged = F.coalesce(F.col("_any_biased") == 1, F.lit(False)) | F.coalesce(F.col("_fnr_flag"), F.lit(False))
-    return j.select(F.to_json(F.struct(
-        flagged.alias("bias_detected"), F.col("accuracy").alias("overall_accuracy"),
-        F.col("precision").alias("overall_precision"), F.col("recall").alias("overall_recall"),
-        F.col("f1").alias("overall_f1"), F.col("parity").alias("demographic_parity"),
-        F.lit(as_of).alias("timestamp"), "by_type",
-        F.when(F.coalesce(F.col("_fnr_flag"), F.lit(False)), F.col("fnr_analysis")).alias("fnr_analysis"),
-    )).alias("body"))
+    return E.equity_report(scored).select(F.to_json(F.struct(
+        "bias_detected", "overall_accuracy", "overall_precision", "overall_recall", "overall_f1",
+        "demographic_parity", F.lit(as_of).alias("timestamp"), "by_type", "fnr_analysis")).alias("body"))
 
 
 def audit_run(spark: SparkSession, root: str, run_id: int = 1, out_root: str | None = None,

@@ -257,6 +257,20 @@ def test_fnr_disparity_per_group_matches_brute_force(spark):
     assert r["fnr_by_type"] == fnr
 
 
+def test_equity_report_counts_rows_without_a_type_overall_only(spark):
+    rows = [("L", 1, 0), ("L", 1, 1), ("L", 0, 0), ("M", 1, 1), ("M", 0, 0), (None, 0, 1)]
+    scored = spark.createDataFrame(rows, "machine_type string, failure int, prediction int")
+    r = E.equity_report(scored).collect()[0]
+    assert r["overall_accuracy"] == pytest.approx(4 / 6) and r["overall_recall"] == pytest.approx(2 / 3)
+    assert r["demographic_parity"] == pytest.approx(1 / 2 - 1 / 3)
+    assert set(r["by_type"]) == {"L", "M"} and r["by_type"]["L"]["actual_proportion"] == pytest.approx(0.5)
+    assert r["by_type"]["L"]["false_negative_rate"] == pytest.approx(0.5)
+    assert r["bias_detected"] and r["fnr_analysis"]["warning"] == "Highest miss rate in type L"
+    fine = E.equity_report(scored.where("failure = 0 and prediction = 0")).collect()[0]
+    assert fine["bias_detected"] and math.isinf(fine["fnr_analysis"]["fnr_ratio"])  # no misses anywhere: ratio by rule
+    assert E.equity_report(scored.limit(0)).count() == 1
+
+
 def test_document_validity_and_current_write(spark):
     # Made-up documents: a valid object, a truncated one, a null body, bare Infinity, two CSV shapes.
     docs = spark.createDataFrame([
