@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantaudit.llm.shared import connected_groups, save_table
+from plantaudit.llm.shared import connected_groups, likely_in, save_table
 from plantaudit.llm.words import mix, split_words, text_slices, window_hashes
 
 GROUPS = 64
@@ -192,8 +192,8 @@ def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataF
     tasks = (members.join(blocks, "component")
              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
              .select("component", "doc_id", "key", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")))
-    tasks = tasks.select("component", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
-                         "block", "key", F.col("doc_id").alias("of"))
+    tasks = save_table(tasks.select("component", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
+                                    "block", "key", F.col("doc_id").alias("of")), "gram-tasks")
 
     def compare(table: pa.Table) -> pa.Table:
         found = {}
@@ -209,7 +209,8 @@ def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataF
         return pa.table({"a": pa.array([order[i] for i, _ in links], pa.int64()),
                          "b": pa.array([order[j] for _, j in links], pa.int64())})
 
-    links = (tasks.join(docs, F.col("of").eqNullSafe(F.col("doc_id"))).select("component", "p", "q", "block", "key", "text")
+    texts = likely_in(docs, F.col("doc_id"), members.select("doc_id"))
+    links = (tasks.join(texts, F.col("of").eqNullSafe(F.col("doc_id"))).select("component", "p", "q", "block", "key", "text")
              .groupBy("component", "p", "q").applyInArrow(compare, "a bigint, b bigint"))
     linked = connected_groups(links).withColumnRenamed("node", "set")
     linked = linked.union(linked.select("component", "component")).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantaudit.session import cut_lineage, fresh_folder
@@ -30,6 +30,25 @@ def join_keys(rows: DataFrame, values: DataFrame, keys: list[str], common: int =
     return rows.join(hot, keys).unionByName(rows.join(hot.select(keys), keys, "left_anti").join(rest, keys))
 
 
+def likely_in(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
+    """Drop rows whose ``key`` is not in the one column of ``ids``, before a join shuffles them.
+
+    Ids are noted in a table of 2**24 bits, at most 2**18 rows whatever the number of ids, which is
+    broadcast. Every row that has its id in ``ids`` stays; a few others do too, by equal hashes.
+    """
+    def word(x: Column) -> Column:
+        return F.shiftright(F.xxhash64(x), 6).bitwiseAND(F.lit((1 << 18) - 1))
+
+    def bit(x: Column) -> Column:
+        return F.xxhash64(x).bitwiseAND(F.lit(63)).cast("int")
+
+    one = F.col(ids.columns[0])
+    noted = ids.select(word(one).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(one)).alias("_bit"))
+    noted = noted.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.join(F.broadcast(noted), word(key) == F.col("_word")).where(F.getbit("_bits", bit(key)) == 1).drop(
+        "_word", "_bits")
+
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Label each node of an undirected graph with the smallest node it can reach.
 
