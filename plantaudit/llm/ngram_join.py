@@ -145,11 +145,12 @@ def spanning_links(sets: list[np.ndarray], side: np.ndarray | None, alike: Fract
 
 
 def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataFrame:
-    """One row for each row of ``docs`` (doc_id, text): doc_id, body, n_shingles, component_id.
+    """One row for each row of ``docs`` (doc_id, text): doc_id, body, n_shingles, component_id, group_key.
 
     Two documents link when the Jaccard similarity of their sets of ``size``-word n-grams is at least
-    ``alike``; ``component_id`` is the smallest doc_id reachable over links. ``body`` is xxhash64 of the
-    text, which tells rows of one doc_id apart. Null texts and texts without words have an empty set and link with nothing. Repeated rows
+    ``alike``; ``component_id`` is the smallest doc_id reachable over links. ``group_key`` tells groups apart
+    whatever their doc_ids, and is null for an empty set. ``body`` is xxhash64 of the text, which tells rows
+    of one doc_id apart. Null texts and texts without words have an empty set and link with nothing. Repeated rows
     are answered one by one. A null doc_id takes part, but is never the smallest.
 
     Sets that share a band key (see ``band_keys``) are candidates. Candidates that hang together form
@@ -219,20 +220,21 @@ def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataF
     lowest = found.where("component is not null").groupBy(F.col("component").alias("of")).agg(
         F.min("doc_id").alias("component_id"))
     return found.join(lowest, F.col("component") == F.col("of"), "left").select(
-        "doc_id", "body", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "body", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.col("component").alias("group_key"))
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of ``group_documents``: the one with the smallest doc_id.
 
     Texts without words stay. Of rows that repeat doc_id and text one stays; where different texts of a
-    group share its smallest doc_id, the one with the smallest hash stays.
+    group share its smallest doc_id, the one with the smallest hash stays. A null doc_id comes last.
     """
     groups = group_documents(docs, **options)
-    row = F.struct("doc_id", "body")
-    alone = groups.where("n_shingles = 0").select("doc_id", "body")
-    first = groups.where("n_shingles > 0 and doc_id <=> component_id").groupBy("component_id").agg(
-        F.min(row).alias("row")).select("row.*")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "body")
+    alone = groups.where("group_key is null").select("doc_id", "body")
+    first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(row).alias("row")).select(
+        "row.doc_id", "row.body")
     kept = first.union(alone).distinct().toDF("of", "of_body")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.col("doc_id").alias("id"), F.xxhash64("text").alias("body"))
