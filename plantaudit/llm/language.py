@@ -15,6 +15,7 @@ from plantaudit.llm.words import text_slices
 DIMENSIONS = 4096
 UNKNOWN = "und"
 _SLICE_ROWS = 512
+_FULL_GRAMS = 100  # a text with fewer different n-grams can't come as near to a centroid
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _LOWER[[i for i in range(128) if not chr(i).isalpha()]] = 32  # only letters tell about a language
@@ -90,12 +91,33 @@ def _cluster(vectors: np.ndarray, k: int, seed: int, passes: int = 12) -> tuple[
     return centres, (vectors @ centres.T)
 
 
-def fit(labelled: DataFrame, clusters: int = 4, sample: int = 1000, tolerance: float = 0.5, seed: int = 7) -> Model:
+def _typical(vectors: np.ndarray, share: float = 0.5, passes: int = 3) -> np.ndarray:
+    """Which vectors have at least ``share`` of the median cosine with the centre of the typical ones.
+
+    Texts with a wrong label are few and far from it, and would else make centroids of their own.
+    """
+    inside = np.ones(len(vectors), dtype=bool)
+    for _ in range(passes):
+        centre = vectors[inside].sum(axis=0)
+        near = vectors @ (centre / max(np.linalg.norm(centre), 1e-12))
+        inside = near >= share * np.median(near)
+    return inside
+
+
+def learn_centroids(vectors: np.ndarray, clusters: int, tolerance: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of one language's typical texts, and the least cosine that each accepts."""
+    vectors = vectors[_typical(vectors)]
+    centres, near = _cluster(vectors, clusters, seed)
+    return centres, np.full(len(centres), tolerance * np.median(near.max(axis=1)))
+
+
+def fit(labelled: DataFrame, clusters: int = 4, sample: int = 1000, tolerance: float = 0.25, seed: int = 7) -> Model:
     """Learn a model from rows with text and lang; rows without a lang or a letter are left out.
 
     N-gram weights come from all rows. The centroids are clustered, one task a language, from a
     sample that is bounded to about ``sample`` texts a language, picked by a hash of the text.
-    A centroid accepts texts down to ``tolerance`` times the least cosine of its own sample.
+    Sampled texts far from the rest of their language are left out, as their label may be wrong. Centroids
+    accept texts down to ``tolerance`` times the median cosine of the others, and short texts below that.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
@@ -108,9 +130,7 @@ def fit(labelled: DataFrame, clusters: int = 4, sample: int = 1000, tolerance: f
     def learn(table: pa.Table) -> pa.Table:
         texts = table["text"].combine_chunks()
         vectors = np.vstack([weigh(c, idf) for _, _, c in gram_counts(texts)])
-        centres, near = _cluster(vectors, clusters, seed)
-        own = near.argmax(axis=1)
-        floors = [tolerance * near[own == i, i].min() if (own == i).any() else 1.0 for i in range(len(centres))]
+        centres, floors = learn_centroids(vectors, clusters, tolerance, seed)
         return pa.table({"lang": [table["lang"][0].as_py()] * len(centres), "centre": centres.tolist(),
                          "floor": floors})
 
@@ -128,16 +148,18 @@ def identify(text: Column, model: Model) -> Column:
     as has everything if the model has learned no language.
     """
     def nearest(texts: pa.Array) -> pa.Array:
-        best, score = [], []
+        best, score, full = [], [], []
         for _, _, counts in gram_counts(texts):
             near = weigh(counts, model.idf) @ model.centroids.T
             best.append(near.argmax(axis=1))
             score.append(near.max(axis=1))
+            full.append(np.sqrt(np.minimum((counts > 0).sum(axis=1) / _FULL_GRAMS, 1)))
         best = np.concatenate(best) if best else np.zeros(0, dtype=int)
         score = np.concatenate(score) if score else np.zeros(0)
+        full = np.concatenate(full) if full else np.zeros(0)
         return pa.StructArray.from_arrays(
             [pa.array([model.languages[i] for i in best], pa.string()), pa.array(np.clip(score, 0, 1)),
-             pa.array(score >= model.floors[best], pa.bool_())], ["lang", "score", "accepted"])
+             pa.array(score >= model.floors[best] * full, pa.bool_())], ["lang", "score", "accepted"])
 
     kind = "struct<lang:string,score:double,accepted:boolean>"
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
