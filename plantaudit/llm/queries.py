@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from plantaudit.llm import benchmark_leaks, chat, language, lines, mixing, ngram_join, page_text, repeats, token_counts, vectors
+from plantaudit.llm import benchmark_leaks, chat, language, lines, manifest, mixing, ngram_join, page_text, repeats, search
+from plantaudit.llm import secret_scan, token_counts, vectors
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -119,3 +120,43 @@ def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without lines that repeat, or nearly, those of earlier ones: doc_id, text, n_lines."""
     docs = lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
     return docs.withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("bigint"))
+
+
+def received_rows(docs: DataFrame) -> DataFrame:
+    """Check documents as a reader received them against the Merkle tree of those that were published.
+
+    ``docs`` are the published documents with ``received``, the text that came. Columns: doc_id; leaf, subroot and
+    root of the published rows; proof_sha256, the digest of all siblings on the way to the root; folded_root, where
+    the received row leads over these siblings; verified, whether that is the root.
+    """
+    def leaf(text: str) -> Column:
+        return manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+
+    rows = docs.withColumn("leaf", leaf("text")).withColumn(
+        "claim", F.when(F.col("received").eqNullSafe(F.col("text")), F.col("leaf")).otherwise(leaf("received")))
+    found = manifest.trace_rows(rows.select("source", F.struct("doc_id", "claim").alias("item"), "leaf"))
+    siblings = F.array_join(F.transform("path", lambda level: F.concat(level.before, level.after)), "")
+    return found.select("item.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                        manifest.fold(F.col("item.claim"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item: item_id, rank, doc_id, score."""
+    return search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), 20)
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, to see which ones must be cleaned before training.
+
+    Columns: doc_id; n_assign, n_access and n_hex, the spans of the base rules; base_sha256, a digest of these;
+    spans, those of all rules as kind:start:end.
+    """
+    def written(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    docs = table(spark, root, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+    names = [r.kind for r in secret_scan.BASE_RULES]
+    counts = [F.size(F.filter("found", lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{k}") for k in names]
+    base = F.filter("found", lambda s: s.kind.isin(names))
+    return docs.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))

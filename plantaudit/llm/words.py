@@ -92,10 +92,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 30)
         at = to
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, hashed: bool = True) -> Words:
-    """Find the words of rows laid end to end; ``lower`` hashes A-Z as a-z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, hashed: bool = True,
+                gaps: np.ndarray = SPACE) -> Words:
+    """Find the words of rows laid end to end; ``lower`` hashes A-Z as a-z, ``gaps`` marks the bytes between words."""
     rows = len(offsets) - 1
-    space = SPACE[data]
+    space = gaps[data]
     before, after = np.empty(len(data), dtype=bool), np.empty(len(data), dtype=bool)
     if len(data):
         before[0], before[1:] = True, space[:-1]
