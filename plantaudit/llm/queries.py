@@ -70,9 +70,9 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number of words, characters and tokens of every document: doc_id, n_words, n_chars, n_tokens."""
     docs = table(spark, root, "documents")
-    return docs.select("doc_id", mixing.word_count("text").alias("n_words"),
-                       F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
-                       token_counts.token_count(F.col("text"), token_counts.load_vocabulary()).alias("n_tokens"))
+    counted = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
+                          token_counts.token_count(F.col("text"), token_counts.load_vocabulary()).alias("n"))
+    return counted.select("doc_id", F.col("n.words").alias("n_words"), "n_chars", F.col("n.tokens").alias("n_tokens"))
 
 
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:

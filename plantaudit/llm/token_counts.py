@@ -15,14 +15,17 @@ from plantaudit.llm.words import powers, mix, split_words, text_slices
 
 SPACE_MARK = "▁".encode()
 _BASE = 0xA24BAED4963EE407 | 1
-_SLICE = 4 << 20
+_SLICE = 1 << 20
+_LONG_WORD = 300
+_TRIE_WORDS = 20_000
 _KNOWN_WORDS = 1 << 20
 
 
 @dataclass
 class Vocabulary:
-    """Hashes of the pieces, sorted, with log probabilities; ``byte`` is that of one byte as a piece."""
+    """Log probabilities of the pieces, also by sorted hash; ``byte`` is that of one byte as a piece."""
 
+    pieces: dict[bytes, float]
     hashes: np.ndarray
     scores: np.ndarray
     longest: int
@@ -38,7 +41,7 @@ def vocabulary(pieces: dict[bytes, float]) -> Vocabulary:
     hashes = _hash(_prefix(data), starts, ends)
     order = np.argsort(hashes)
     scores = np.array([pieces[x] for x in names])[order]
-    return Vocabulary(hashes[order], scores, max(map(len, names)), float(scores.min()) - 10.0)
+    return Vocabulary(pieces, hashes[order], scores, max(map(len, names)), float(scores.min()) - 10.0)
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -86,6 +89,21 @@ class TrieCounter:
         self.known = np.zeros(0, dtype=np.uint64)
         self.counts = np.zeros(0, dtype=np.int64)
 
+    def long_word_count(self, word: bytes) -> int:
+        """The count of one word, byte by byte: a word of hundreds of bytes shares next to none of its prefixes."""
+        longest, pieces = self.vocab.longest, self.vocab.pieces
+        path = [(0.0, 0)]
+        for end in range(1, len(word) + 1):
+            score, count = path[-1]
+            best = (score + self.vocab.byte, -count - 1)
+            for start in range(end - 1, max(0, end - longest) - 1, -1):
+                own = pieces.get(word[start:end])
+                if own is not None:
+                    score, count = path[start - end]
+                    best = max(best, (score + own, -count - 1))
+            path = [*path[-longest:], (best[0], -best[1])]
+        return path[-1][1]
+
     def word_counts(self, words: list[bytes]) -> np.ndarray:
         """Counts for distinct words in sorted order."""
         n, longest = len(words), self.vocab.longest
@@ -130,11 +148,12 @@ class TrieCounter:
             result[active[ended]] = count[node][ended]
         return result
 
-    def text_counts(self, column: pa.Array) -> np.ndarray:
-        """Number of tokens of each text; 0 for a null or one without words."""
-        out = np.zeros(len(column), dtype=np.int64)
+    def text_counts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of words and of tokens of each text; 0 for a null or one without words."""
+        n_words, out = np.zeros((2, len(column)), dtype=np.int64)
         for at, to, data, offsets in text_slices(column, _SLICE):
             words = split_words(data, offsets)
+            n_words[at:to] = np.diff(words.first)
             keys, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
             new = ~np.isin(keys, self.known, assume_unique=True)
             if new.any():
@@ -145,19 +164,22 @@ class TrieCounter:
                     self.known, self.counts = self.known[:0], self.counts[:0]
                     named = sorted((SPACE_MARK + body[s:e], k) for s, e, k in zip(
                         words.start[first], words.end[first], keys, strict=True))
-                found = np.concatenate([self.word_counts([w for w, _ in named[i:i + 50_000]])
-                                        for i in range(0, len(named), 50_000)])
+                long = np.array([len(w) > _LONG_WORD for w, _ in named])
+                short = [w for w, _ in named if len(w) <= _LONG_WORD]
+                found = np.zeros(len(named), dtype=np.int64)
+                found[long] = [self.long_word_count(w) for w, _ in named if len(w) > _LONG_WORD]
+                found[~long] = [n for i in range(0, len(short), _TRIE_WORDS) for n in self.word_counts(short[i:i + _TRIE_WORDS])]
                 known = np.concatenate([self.known, np.array([k for _, k in named], dtype=np.uint64)])
                 order = np.argsort(known)
                 self.known, self.counts = known[order], np.concatenate([self.counts, found])[order]
             if len(keys):
                 per_word = self.counts[np.searchsorted(self.known, keys)][inverse]
                 out[at:to] = np.bincount(words.row, weights=per_word, minlength=to - at).astype(np.int64)
-        return out
+        return n_words, out
 
 
 def token_count(text: Column, vocab: Vocabulary) -> Column:
-    """Number of tokens of each whole text. Words are parted at white space and begin with a space mark.
+    """Number of words and of tokens of each whole text: a struct of words and tokens. Words are parted at white space and begin with a space mark.
 
     Each task keeps one trie's counts for all its texts (forgotten beyond a million words, which
     changes no count). Null and empty texts have 0 tokens.
@@ -165,6 +187,7 @@ def token_count(text: Column, vocab: Vocabulary) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = TrieCounter(vocab)
         for batch in batches:
-            yield pa.array(trie.text_counts(batch))
+            words, tokens = trie.text_counts(batch)
+            yield pa.StructArray.from_arrays([pa.array(words), pa.array(tokens)], ["words", "tokens"])
 
-    return F.arrow_udf(count, "bigint")(text)
+    return F.arrow_udf(count, "struct<words:bigint,tokens:bigint>")(text)

@@ -57,7 +57,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n - 1) modulo 2**64, grown on demand."""
     have = _POWERS.get(base)
     if have is None or len(have) < n:
-        size = max(n, SLICE_BYTES * 2)
+        size = max(n, 1 << 16, 2 * len(have) if have is not None else 0)
         have = np.full(size, base, dtype=_U64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
