@@ -157,6 +157,6 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 
     docs = table(spark, root, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
     names = [r.kind for r in secret_scan.BASE_RULES]
-    counts = [F.size(F.filter("found", lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{k}") for k in names]
+    counts = [F.size(F.expr(f"filter(found, s -> s.kind = '{k}')")).cast("bigint").alias(f"n_{k}") for k in names]
     base = F.filter("found", lambda s: s.kind.isin(names))
     return docs.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))

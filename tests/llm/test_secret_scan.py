@@ -2,9 +2,11 @@
 
 import random
 import re
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from plantaudit.llm.queries import secrets
 from plantaudit.llm.secret_scan import BASE_RULES, SERVICE_RULES, Rule, Scanner, find_secrets
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -51,3 +53,14 @@ def test_find_secrets_in_a_table(spark):
     found = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", find_secrets(F.col("text")).alias("found"))
     spans = sorted((r.doc_id, [(s.kind, s.start, s.end) for s in r.found]) for r in found.collect())
     assert spans == [(1, [("assign", 0, 25)])] * 2 + [(2, []), (3, []), (4, [("assign", 150_000, 150_014)])]
+
+
+def test_digest_of_base_spans(spark, tmp_path):
+    texts = ["token: abcdefgh, AKIA" + "Z9" * 6 + " " + "0a" * 16, "secret=" + "f" * 40 + " ghp_" + "x" * 36, "nothing", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in secrets(spark, str(tmp_path)).collect():
+        base = expected(texts[row.doc_id] or "")
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(k == kind for k, *_ in base) for kind, *_ in PLAIN]
+        written = ",".join(f"{k}:{start}:{end}" for k, start, end in base)
+        assert row.base_sha256 == sha256(written.encode()).hexdigest()
+        assert row.spans == written + (",code_host:48:88" if row.doc_id == 1 else "")
