@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantaudit.session import cut_lineage, fresh_folder
+from plantaudit.sources import store
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
@@ -15,7 +20,14 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def drop_table(table: DataFrame) -> None:
+    """Delete the files of a table made by ``save_table`` that nothing reads any more."""
+    store.delete(table.sparkSession, _FOLDERS.pop(table))
 
 
 def join_keys(rows: DataFrame, values: DataFrame, keys: list[str], common: int = 2000) -> DataFrame:
