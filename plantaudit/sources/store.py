@@ -36,6 +36,12 @@ def modified(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(p).getModificationTime())
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def run_path(root: str, name: str, run_id: int) -> str:
     return os.path.join(root, name, f"run_id={int(run_id)}")
 
