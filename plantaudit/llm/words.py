@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WINDOW_BASE = 0xC2B2AE3D27D4EB4F | 1
