@@ -55,7 +55,7 @@ def _append_new(sink: str, transform=None):
     return write
 
 
-def _run(stream: DataFrame, fn, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, fn, checkpoint: str) -> None:
     q = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     q.awaitTermination()
@@ -67,7 +67,7 @@ def ingest_stream(spark: SparkSession, table: str, out_root: str, files_per_trig
     """Append each new reading_id, normalised, to the curated table under ``out_root/curated``."""
     sink = os.path.join(out_root, "curated")
     stream = IN.normalise_readings(read_stream(spark, table, files_per_trigger))
-    _run(stream, _append_new(sink), os.path.join(out_root, "_checkpoints", "ingest"))
+    run_to_end(stream, _append_new(sink), os.path.join(out_root, "_checkpoints", "ingest"))
     return _read_sink(spark, sink, S.READINGS)
 
 
@@ -93,7 +93,7 @@ def score_stream(spark: SparkSession, table: str, out_root: str, fills: dict, fo
             scored = scored.where(F.col("prediction") == 1)
         return scored
 
-    _run(stream, _append_new(sink, transform), os.path.join(out_root, "_checkpoints", name))
+    run_to_end(stream, _append_new(sink, transform), os.path.join(out_root, "_checkpoints", name))
     nothing = spark.createDataFrame([], S.READINGS).withColumn("day", F.to_date("ts"))
     return _read_sink(spark, sink, transform(nothing).schema)
 
