@@ -163,7 +163,7 @@ def equity_report(scored: DataFrame) -> DataFrame:
 
     Columns: bias_detected, overall_accuracy, overall_precision, overall_recall, overall_f1,
     demographic_parity, by_type (rates, shares and bias score of each machine type) and fnr_analysis
-    (null unless miss rates differ too much). The rows are counted once per machine type; everything
+    (null unless miss rates differ too much). An empty table gives no row. The rows are counted once per machine type; everything
     else comes from these counts.
     """
     every = cut_lineage(scored.groupBy("machine_type").agg(*confusion_counts()))
@@ -181,7 +181,7 @@ def equity_report(scored: DataFrame) -> DataFrame:
         "min_fnr", "max_fnr", "fnr_difference", "fnr_ratio", "fnr_by_type", "bias_detected_due_to_fnr",
         F.concat(F.lit("Highest miss rate in type "), F.col("worst_type")).alias("warning")).alias("fnr_analysis"))
     r = rates()
-    overall = every.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "tp", "fp", "fn", "tn")]).select(
+    overall = every.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "tp", "fp", "fn", "tn")]).where("rows > 0").select(
         r["accuracy"].alias("overall_accuracy"), r["precision"].alias("overall_precision"),
         r["recall"].alias("overall_recall"), r["f1_score"].alias("overall_f1"))
     parity = demographic_parity(metrics).select(F.col("parity").alias("demographic_parity"))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from plantaudit import schema as S
 from plantaudit.functions.columns import col
-from plantaudit.operators.ordered import quantiles_from_counts, value_counts
-from plantaudit.session import cut_lineage
+from plantaudit.operators.ordered import exact_medians
 
 
 def type_code_documented(machine_type: str | Column = "machine_type",
@@ -80,32 +79,23 @@ def derive_features(clean: DataFrame) -> DataFrame:
 
 
 def fill_values(derived: DataFrame, cols: list[str] | None = None, exact: bool = True,
-                relative_error: float = 0.001) -> dict[str, float]:
+                relative_error: float = 0.001, rough: DataFrame | None = None) -> dict[str, float]:
     """Fill value of each continuous feature, and the type_code mode.
 
-    ``exact`` uses exact medians (distributed order statistics, no buffering of
-    a whole column in one task); otherwise mergeable approximate quantiles with
-    the given rank error. Only these ten numbers reach the driver.
+    ``exact`` uses exact medians, found among the values close to them; ``rough`` may give cheaper rows to
+    find the neighbourhood, see ``exact_medians``. Otherwise mergeable approximate quantiles with the given
+    rank error are used. Only these ten numbers reach the driver.
     """
     cols = cols or S.CONTINUOUS_FEATURES
-    if not exact:
-        rows = {r["feature"]: r["q"] for r in approx_medians(derived, cols, relative_error).collect()}
-        fills = {c: float(rows[c]) if rows.get(c) is not None else 0.0 for c in cols}
-        fills["type_code"] = type_code_mode(derived)
-        return fills
-    # One pass counts every distinct value of the nine continuous features and
-    # of type_code; the medians and the mode are both read off those counts.
-    long = derived.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                            for c in [*cols, "type_code"]])).alias("kv")
-    ).select("kv.feature", "kv.value")
-    counts = cut_lineage(value_counts(long, ["feature"], "value"))
-    med = quantiles_from_counts(counts.where(F.col("feature") != "type_code"), ["feature"], "value", [0.5])
-    rows = {r["feature"]: r["q"] for r in med.collect()}
-    fills = {c: float(rows[c]) if rows.get(c) is not None else 0.0 for c in cols}
-    top = counts.where(F.col("feature") == "type_code") \
-        .orderBy(F.desc("_n"), F.asc("value")).select("value").first()
-    fills["type_code"] = int(top["value"]) if top else 0
+    if exact:
+        found, counts = exact_medians(derived, cols, rough, whole="type_code")
+        top = counts.where("feature = 'type_code'").orderBy(F.desc("n"), "value").first()
+        mode = int(top["value"]) if top else 0
+    else:
+        found = {r["feature"]: r["q"] for r in approx_medians(derived, cols, relative_error).collect()}
+        mode = type_code_mode(derived)
+    fills = {c: float(found[c]) if found.get(c) is not None else 0.0 for c in cols}
+    fills["type_code"] = mode
     return fills
 
 

@@ -123,3 +123,44 @@ def quantiles_from_counts(counts: DataFrame, keys: list[str], value: str, probs:
         F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
     )
     return agg.select(*keys, "p", "n", q.cast("double").alias("q"))
+
+
+def exact_medians(data: DataFrame, columns: list[str], rough: DataFrame | None = None, whole: str | None = None,
+                  margin: float = 0.002) -> tuple[dict[str, float], DataFrame]:
+    """The exact median of each column, ordering only the values close to it; a column without values has none.
+
+    Approximate quantiles bracket each median. One pass then counts what lies below and above the brackets, which
+    collapses to a few rows, and how often each value inside occurs. ``rough`` may give rows of nearly the same
+    distribution that are cheaper to read, as the brackets need not be exact: where one misses its median, all are widened.
+
+    Also returns feature, value and n for the values inside, and for all values of the column ``whole``, if named.
+    """
+    rough = data if rough is None else rough
+    while True:
+        probs = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
+        near = rough.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, int(4 / margin) + 100).alias(c) for c in columns]).first()
+        parts = []
+        for c in [*columns, *[whole] * (whole is not None)]:
+            bracketed = c != whole and near[c] and margin < 0.5
+            x, (low, high) = F.col(c).cast("double"), near[c] if bracketed else (float("-inf"), float("nan"))
+            side = F.when(x < low, -1).when(x <= high, 0).when(x.isNotNull(), 1)
+            parts.append(F.when(x.isNotNull(), F.struct(F.lit(c).alias("feature"), side.alias("side"), F.when(side == 0, x).alias("value"))))
+        rows = data.select(F.explode(F.array_compact(F.array(*parts))).alias("x")).select("x.*")
+        counts = cut_lineage(rows.groupBy("feature", "side", "value").agg(F.count("*").alias("n")))
+        sizes = {(r.feature, r.side): r.n for r in counts.groupBy("feature", "side").agg(F.sum("n").alias("n")).collect()}
+        ranks = []  # of the two middle values, counted inside the bracket
+        for c in sorted({c for c, _ in sizes} - {whole}):
+            below, inside, above = (sizes.get((c, side), 0) for side in (-1, 0, 1))
+            n = below + inside + above
+            ranks.append((c, (n - 1) // 2 - below, n // 2 - below, inside))
+        if all(0 <= first and last < inside for _, first, last, inside in ranks):
+            break
+        margin = min(0.5, margin * 8)
+    counts = counts.where("side = 0").select("feature", "value", "n")
+    if not ranks:
+        return {}, counts
+    middle = F.broadcast(data.sparkSession.createDataFrame([r[:3] for r in ranks], "feature string, first bigint, last bigint"))
+    running = running_counts(counts.where(F.col("feature").isin(columns)), ["feature"], "value", ["n"])
+    found = running.join(middle, "feature").where((F.col("cum_n") > F.col("first")) & (F.col("cum_n") - F.col("n") <= F.col("last")))
+    found = found.groupBy("feature").agg(F.min("value").alias("a"), F.max("value").alias("b"))
+    return {r.feature: (r.a + r.b) / 2 for r in found.collect()}, counts

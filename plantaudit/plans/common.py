@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantaudit.operators import forest as FO
-from plantaudit.operators.features import prepare_features
-from plantaudit.operators.ingest import load_clean_readings
+from plantaudit.operators.features import derive_features, fill_values, prepare_features
+from plantaudit.operators.ingest import load_clean_readings, normalise_readings
 from plantaudit.sources import store
 from plantaudit.sources.tables import read_forest_nodes, table_path
 
@@ -26,8 +26,16 @@ def clean(spark: SparkSession, root: str, columns: list[str] | None = None) -> D
     return load_clean_readings(spark, root, columns)
 
 
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    """reading_id, machine_type and failure of every clean reading: all that splits, weights and shares need."""
+    return clean(spark, root, ["machine_type", "failure"])
+
+
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_features(clean(spark, root, _FEATURE_SOURCES))
+    rows = clean(spark, root, _FEATURE_SOURCES)
+    # Redelivered copies hardly move a median, so its neighbourhood is found without removing them.
+    delivered = normalise_readings(spark.read.parquet(table_path(root, "readings")))
+    return prepare_features(rows, fill_values(derive_features(rows), rough=derive_features(delivered)))
 
 
 def saved_forest(spark: SparkSession, root: str) -> FO.CompiledForest:

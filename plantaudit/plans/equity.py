@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantaudit.operators import equity as E
-from plantaudit.plans.common import prepared, scored
+from plantaudit.plans.common import labels, scored
 
 
 def score_with_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +25,7 @@ def segment_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_representation(spark: SparkSession, root: str) -> DataFrame:
     # Scoring does not change row counts, so the shares come from prepared rows.
-    p = prepared(spark, root).select("machine_type", "failure")
+    p = labels(spark, root)
     s = p.groupBy("machine_type").agg(F.count(F.lit(1)).alias("rows"))
     total = s.agg(F.sum("rows").alias("total"))
     return E.segment_representation(s.where(F.col("machine_type").isNotNull()), total)

@@ -16,7 +16,7 @@ from plantaudit.operators import features as FE
 from plantaudit.operators import forest as FO
 from plantaudit.operators import ingest as IN
 from plantaudit.operators import sampling as SA
-from plantaudit.operators.ordered import exact_quantiles
+from plantaudit.operators.ordered import exact_medians, exact_quantiles
 
 NODE_SCHEMA = "tree_id int, node_id int, feature string, threshold double, left_child int, right_child int, " \
               "w0 double, w1 double"
@@ -148,6 +148,22 @@ def test_exact_quantiles_match_numpy(spark):
     assert q[("b", 0.5)] == pytest.approx(2.5)
 
 
+def test_exact_medians_by_selection(spark):
+    rng = np.random.default_rng(8)
+    n = 6001
+    cols = {"plain": rng.normal(0, 1, n), "ties": rng.integers(0, 3, n).astype(float), "same": np.full(n, 5.0),
+            "some": np.where(rng.random(n) < 0.5, np.nan, rng.random(n))}
+    rows = [[None if np.isnan(x) else float(x) for x in r] + [None, i % 3] for i, r in enumerate(zip(*cols.values()))]
+    data = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*cols, "none"]) + ", code int")
+    expected = {c: float(np.nanmedian(v)) for c, v in cols.items()}
+    found, counts = exact_medians(data, [*cols, "none"], whole="code")
+    assert found == expected and {r.value: r.n for r in counts.where("feature = 'code'").collect()} == {0: 2001, 1: 2000, 2: 2000}
+    # Brackets taken from rows that lie elsewhere miss the medians and are widened.
+    assert exact_medians(data, [*cols, "none"], rough=data.where("plain > 1"))[0] == expected
+    even = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (9.0,)], "x double")
+    assert exact_medians(even, ["x"])[0] == {"x": 3.0} and exact_medians(even.limit(0), ["x"])[0] == {}
+
+
 def test_ks_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     a = np.round(rng.normal(0, 1, 700), 1)
@@ -268,7 +284,7 @@ def test_equity_report_counts_rows_without_a_type_overall_only(spark):
     assert r["bias_detected"] and r["fnr_analysis"]["warning"] == "Highest miss rate in type L"
     fine = E.equity_report(scored.where("failure = 0 and prediction = 0")).collect()[0]
     assert fine["bias_detected"] and math.isinf(fine["fnr_analysis"]["fnr_ratio"])  # no misses anywhere: ratio by rule
-    assert E.equity_report(scored.limit(0)).count() == 1
+    assert E.equity_report(scored.limit(0)).count() == 0
 
 
 def test_document_validity_and_current_write(spark):
