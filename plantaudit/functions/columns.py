@@ -27,6 +27,12 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
 
 
+def among(c: str | Column, values: list) -> Column:
+    """Whether the column has one of the values, a null counting as a value like any other."""
+    found = col(c).isin([v for v in values if v is not None]) & col(c).isNotNull()
+    return found | col(c).isNull() if None in values else found
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """num / den as double, with 0 for a zero or NULL denominator."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantaudit import schema as S
+from plantaudit.functions.columns import among
 from plantaudit.operators import documents as DO
 from plantaudit.operators import drift as D
 from plantaudit.operators import equity as E
@@ -317,7 +318,7 @@ def merge_deliveries(spark: SparkSession, source: DataFrame, target: str, dates_
     The curated table at ``target/table`` is partitioned by day of ts. A merge
     rewrites only the days its rows fall in: existing rows of those days whose
     reading_id is delivered again are replaced by the delivered row; new ids
-    are inserted. Applied delivery dates are recorded in ``target/applied``
+    are inserted. Rows without a time have a day, or a delivery, of their own. Applied delivery dates are recorded in ``target/applied``
     after each merge commits, so a restart resumes after the last recorded
     delivery, and re-applying a delivery leaves the table unchanged. When
     catching up, consecutive pending deliveries are merged together (up to
@@ -335,12 +336,12 @@ def merge_deliveries(spark: SparkSession, source: DataFrame, target: str, dates_
     pending = [d for d in all_dates if d not in done]
     for i in range(0, len(pending), dates_per_merge):
         batch = pending[i:i + dates_per_merge]
-        delivered = norm.where(F.col("delivery").isin(batch)).drop("delivery") \
+        delivered = norm.where(among("delivery", batch)).drop("delivery") \
             .dropDuplicates(["reading_id"]).withColumn("day", F.to_date("ts"))
         delivered = cut_lineage(delivered)
         days = [r["day"] for r in delivered.select("day").distinct().collect()]
         if store.exists(spark, table):
-            existing = spark.read.parquet(table).where(F.col("day").isin(days))
+            existing = spark.read.parquet(table).where(among("day", days))
             kept = existing.join(delivered.select("reading_id"), "reading_id", "left_anti")
             merged = cut_lineage(kept.unionByName(delivered.select(*kept.columns)))
         else:

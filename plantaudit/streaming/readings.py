@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantaudit import schema as S
+from plantaudit.functions.columns import among
 from plantaudit.operators import features as FE
 from plantaudit.operators import forest as FO
 from plantaudit.operators import ingest as IN
@@ -39,7 +40,7 @@ def _new_rows(batch: DataFrame, sink: str, spark: SparkSession) -> DataFrame:
     if not store.exists(spark, sink):
         return rows
     days = [r["day"] for r in rows.select("day").distinct().collect()]
-    seen = spark.read.schema("reading_id bigint, day date").parquet(sink).where(F.col("day").isin(days)).select("reading_id")
+    seen = spark.read.schema("reading_id bigint, day date").parquet(sink).where(among("day", days)).select("reading_id")
     return rows.join(seen, "reading_id", "left_anti")
 
 
