@@ -65,19 +65,23 @@ def size_classes(n: int, alike: Fraction) -> list[tuple[int, int]]:
 def band_keys(grams: np.ndarray, alike: Fraction) -> list[list[int]]:
     """For each size class of the set: the class, then a key for each band of the hash range.
 
-    Two sets of a class that are alike differ in at most d n-grams. The range is cut into d + 1 bands,
-    so at least one band holds the same n-grams in both, and its key is equal.
+    Two sets of a class that are alike differ in at most d n-grams, and so in at most d bands. The range is cut
+    into more bands than that. A set with more than d filled bands shares one of these with every set like it, and
+    its empty bands, which unrelated sets have too, get no key.
     """
     mixed = np.zeros(len(grams) + 1, dtype=np.uint64)
     np.cumsum(mix(grams), out=mixed[1:])
     out = []
     for number, high in size_classes(len(grams), alike):
-        bands = int(2 * high * (1 - alike) / (1 + alike)) + 1
+        differ = int(2 * high * (1 - alike) / (1 + alike))
+        bands = differ + 2 + differ // 5
         step = (1 << 64) // bands + 1
         edges = np.searchsorted(grams, np.arange(1, bands, dtype=np.uint64) * np.uint64(step)) if bands > 1 else []
         at = np.concatenate([[0], edges, [len(grams)]]).astype(np.int64)
         place = np.arange(bands, dtype=np.uint64) + np.uint64(number << 32)
-        out.append([number, *mix((mixed[at[1:]] - mixed[at[:-1]]) ^ mix(place)).view(np.int64).tolist()])
+        keys = mix((mixed[at[1:]] - mixed[at[:-1]]) ^ mix(place)).view(np.int64)
+        filled = at[1:] > at[:-1]
+        out.append([number, *(keys[filled] if filled.sum() > differ else keys).tolist()])
     return out
 
 
