@@ -78,13 +78,17 @@ def _csv_valid(body: Column) -> Column:
     return body.isNotNull() & F.coalesce(F.array_contains(header, "feature") & rows_ok, F.lit(False))
 
 
+def body_valid(kind: Column, body: Column) -> Column:
+    """Whether a result file of this kind is readable: a CSV table for the drift report, else one JSON object."""
+    return F.when(kind == "drift_report", _csv_valid(body)).otherwise(_json_valid(body))
+
+
 def current_documents(docs: DataFrame) -> DataFrame:
     """The latest write of each (run_id, kind), ties to the larger doc_id, with a validity flag."""
     latest = docs.groupBy("run_id", "kind").agg(
         F.max_by(F.struct("doc_id", "written_at", "body"), F.struct("written_at", "doc_id")).alias("d")
     ).select("run_id", "kind", "d.doc_id", "d.written_at", "d.body")
-    valid = F.when(F.col("kind") == "drift_report", _csv_valid(F.col("body"))).otherwise(_json_valid(F.col("body")))
-    return latest.withColumn("valid", valid)
+    return latest.withColumn("valid", body_valid(F.col("kind"), F.col("body")))
 
 
 def load_run_documents(docs: DataFrame) -> DataFrame:

@@ -201,6 +201,24 @@ def equity_by_site_month(scored: DataFrame) -> DataFrame:
                      r["predicted_failure_rate"].alias("predicted_failure_rate"))
 
 
+def equity_rollup(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Confusion counts and key rates for every subset of ``by``, the empty one included; one pass over the readings.
+
+    ``by`` is site, month (of the UTC time ``ts``) and machine_type unless given. A column that a row doesn't group by
+    is null. Readings with a null machine type only count where machine types aren't told apart. An empty table gives
+    no rows. Readings are counted at the finest level; the other levels add up these counts.
+    """
+    by = by or ["site", "month", "machine_type"]
+    finest = scored.withColumn("month", F.trunc(F.to_date("ts"), "month")).groupBy(*by).agg(*confusion_counts())
+    levels = finest.cube(*by).agg(*[F.sum(c).alias(c) for c in ("rows", "tp", "fp", "fn", "tn")],
+                                  *([F.grouping("machine_type").alias("_all_types")] if "machine_type" in by else []))
+    if "machine_type" in by:
+        levels = levels.where((F.col("_all_types") == 1) | F.col("machine_type").isNotNull())
+    r = rates()
+    return levels.select(*by, "rows", "tp", "fp", "fn", "tn", *[
+        r[c].alias(c) for c in ("false_negative_rate", "false_positive_rate", "predicted_failure_rate")])
+
+
 def machine_miss_ranking(scored: DataFrame, k: int = 20) -> DataFrame:
     """The k machines with the most missed failures.
 

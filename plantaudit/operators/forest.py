@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -421,6 +421,42 @@ def node_table(nodes: DataFrame) -> DataFrame:
     )
 
 
+def inspect_tree(nodes: DataFrame, prepared: DataFrame, tree_id: int = 0, max_depth: int = 5) -> DataFrame:
+    """The nodes of one tree down to ``max_depth``, with the conditions that lead there and the readings that come by.
+
+    Returns node_id, depth, feature and threshold (null at a leaf), path (structs of feature, op, threshold from node 0
+    on), readings and failures. Rows walk as in ``score``: past a null threshold all go right, and where a child isn't
+    given they stay. Each reading is counted once, at the last node of its walk; nodes above add up these counts.
+    """
+    rows = {r["node_id"]: r for r in load_nodes(nodes.where(F.col("tree_id") == tree_id))}
+    shown: list[tuple] = []
+    ends: list[tuple[int, int]] = []  # (last node of a walk, node on the way there)
+
+    def visit(node_id: int, path: list[tuple], above: list[int]) -> Column:
+        """Note the node and those below it; an expression for the last node that a reading here reaches."""
+        node, above = rows[node_id], [*above, node_id]
+        split = node["feature"]
+        shown.append((node_id, len(path), split, node["threshold"] if split else None, path))
+        ends.extend((node_id, a) for a in above)
+        if split is None or len(path) == max_depth:
+            return F.lit(node_id)
+        sides = []
+        for op, child in (("<=", node["left_child"]), (">", node["right_child"])):
+            known = child in rows and child not in above
+            sides.append(visit(child, [*path, (split, op, node["threshold"])], above) if known else F.lit(node_id))
+        return F.when(F.col(split) <= F.lit(node["threshold"]).cast("double"), sides[0]).otherwise(sides[1])
+
+    last = visit(0, [], []) if 0 in rows else F.lit(None).cast("int")
+    spark = prepared.sparkSession
+    table = spark.createDataFrame(shown, "node_id int, depth int, feature string, threshold double, "
+                                         "path array<struct<feature:string,op:string,threshold:double>>")
+    counts = prepared.groupBy(last.alias("last")).agg(F.count(F.lit(1)).alias("readings"), F.count_if(F.col("failure") == 1).alias("failures"))
+    per_node = counts.join(spark.createDataFrame(ends, "last int, node_id int"), "last").groupBy("node_id").agg(
+        F.sum("readings").alias("readings"), F.sum("failures").alias("failures"))
+    return table.join(per_node, "node_id", "left").select(
+        *table.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("readings", "failures")])
+
+
 def impurity_importance(nodes: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Mean decrease in weighted Gini impurity per feature, normalised to sum to 1."""
     features = features or S.FEATURES

@@ -99,6 +99,23 @@ def random_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, id_col:
                         seed, id_col)
 
 
+def deal_folds(df: DataFrame, k: int = 5, label: str = "failure", seed: int = 42, id_col: str = "reading_id") -> DataFrame:
+    """Add ``fold``, 0 to k - 1: each class is dealt evenly, so that its folds differ by one row at most.
+
+    Rows are dealt in the order of their hash, so a row's fold depends on the seed and the ids only. Each of 65,536
+    stretches of hashes is ordered by itself; the rows before it are known from the stretches' counts.
+    """
+    h = row_hash(seed, id_col)
+    rows = df.select("*", h.alias("_h"), F.shiftright(h, 48).alias("_stretch"))
+    before = Window.partitionBy(label).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(label, "_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(F.col(label).alias("_class"), F.col("_stretch").alias("_of"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(label, "_stretch").orderBy("_h", id_col)
+    ranked = rows.withColumn("_rank", F.row_number().over(within) - 1)
+    dealt = ranked.join(starts, F.col(label).eqNullSafe(F.col("_class")) & (F.col("_stretch") == F.col("_of")))
+    return dealt.select(*df.columns, ((F.col("_start") + F.col("_rank")) % k).cast("int").alias("fold"))
+
+
 def balanced_weights(train: DataFrame, label: str = "failure") -> DataFrame:
     """weight = n / (k * n_c) on training rows; each class's weights sum to n / k."""
     per = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))

@@ -61,6 +61,11 @@ def equity_by_site_month(spark: SparkSession, root: str) -> DataFrame:
     return E.equity_by_site_month(scored(spark, root))
 
 
+def equity_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Miss rates and false alarms of the whole fleet, per site, month and machine type, and of all their combinations."""
+    return E.equity_rollup(scored(spark, root))
+
+
 def fnr_disparity_by_site(spark: SparkSession, root: str) -> DataFrame:
     """The FNR disparity verdict per site and UTC calendar month.
 

@@ -69,11 +69,17 @@ def read_run_table(spark: SparkSession, root: str, name: str, fmt: str = "parque
     return spark.read.parquet(path)
 
 
-def save_model_nodes(nodes: DataFrame, root: str, run_id: int) -> str:
-    """Save a model (its node table) under run_id; an existing version is never overwritten."""
+def save_model_nodes(nodes: DataFrame, root: str, run_id: int, fills: dict[str, float] | None = None) -> str:
+    """Save a model under run_id: its node table and, if given, the fill values of its features.
+
+    An existing version is never overwritten.
+    """
     path = run_path(root, "models", run_id)
     if exists(nodes.sparkSession, path):
         raise FileExistsError(f"model version {run_id} already exists at {path}")
+    if fills is not None:
+        values = nodes.sparkSession.createDataFrame([(f, float(v)) for f, v in fills.items()], "feature string, fill_value double")
+        values.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "fill_values"))
     nodes.coalesce(1).write.mode("errorifexists").parquet(os.path.join(path, "nodes"))
     return path
 
@@ -82,6 +88,12 @@ def load_model_nodes(spark: SparkSession, root: str, run_id: int) -> DataFrame:
     return spark.read.parquet(os.path.join(run_path(root, "models", run_id), "nodes"))
 
 
+def load_fill_values(spark: SparkSession, root: str, run_id: int) -> dict[str, float]:
+    """The fill value of each feature, as saved with the model."""
+    rows = spark.read.parquet(os.path.join(run_path(root, "models", run_id), "fill_values")).collect()
+    return {r["feature"]: r["fill_value"] for r in rows}
+
+
 def model_versions(spark: SparkSession, root: str) -> list[int]:
     base = os.path.join(root, "models")
     if not exists(spark, base):
