@@ -36,8 +36,6 @@ QUERIES = {
 def test_matches_reference(spark, data_dir, odd_dir, name, folder):
     import os
     root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
-    if name in ("score_with_forest", "confusion_by_segment", "overall_metrics") and folder == "odd":
-        pass
     actual = QUERIES[name](spark, root).toPandas()
     expected = duck(root, BY_QUERY[name])
     same_rows(actual, expected, rel=1e-7, abs_tol=1e-9)
