@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantaudit.llm.shared import connected_groups, likely_in, save_table
+from plantaudit.llm.shared import connected_groups, drop_table, likely_in, save_table
 from plantaudit.llm.words import mix, split_words, text_slices, window_hashes
 
 GROUPS = 64
@@ -18,6 +18,7 @@ LEAF = 32
 _GROWTH = 1.4
 _BLOCK_DOCS = 1500
 _BLOCK_GRAMS = 2_000_000
+_MANY = 2000  # sets of a band that are all compared by their numbers of common bands
 
 
 def gram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -63,7 +64,8 @@ def size_classes(n: int, alike: Fraction) -> list[tuple[int, int]]:
 
 
 def band_keys(grams: np.ndarray, alike: Fraction) -> list[list[int]]:
-    """For each size class of the set: the class, then a key for each band of the hash range.
+    """For each size class of the set: the class, the keys that a set like it has in common with it at least, and a
+    key for each band of the hash range.
 
     Two sets of a class that are alike differ in at most d n-grams, and so in at most d bands. The range is cut
     into more bands than that. A set with more than d filled bands shares one of these with every set like it, and
@@ -81,7 +83,8 @@ def band_keys(grams: np.ndarray, alike: Fraction) -> list[list[int]]:
         place = np.arange(bands, dtype=np.uint64) + np.uint64(number << 32)
         keys = mix((mixed[at[1:]] - mixed[at[:-1]]) ^ mix(place)).view(np.int64)
         filled = at[1:] > at[:-1]
-        out.append([number, *(keys[filled] if filled.sum() > differ else keys).tolist()])
+        spare = int(filled.sum()) - differ
+        out.append([number, max(spare, 1), *(keys[filled] if spare > 0 else keys).tolist()])
     return out
 
 
@@ -148,6 +151,38 @@ def spanning_links(sets: list[np.ndarray], side: np.ndarray | None, alike: Fract
     return links
 
 
+def candidate_groups(keys: DataFrame) -> DataFrame:
+    """Groups (node, component) of sets that may be alike, from their band keys (node, need, band).
+
+    Sets that are alike have at least ``need`` bands in common, for either one's ``need``; unrelated ones that share a
+    phrase have one or two. A band of more than ``_MANY`` sets joins them all instead, so that no pair is lost.
+    """
+    keys = keys.repartition("band")
+    met = keys.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head <> last")
+    shared = save_table(keys.join(met.drop("last"), "band").distinct(), "gram-bands")
+    able = shared.groupBy("node").agg(F.count("*").alias("n"), F.max("need").alias("most")).where("n >= most").select("node")
+    left = save_table(shared.join(able, "node"), "gram-bands")
+    drop_table(shared)
+
+    def enough(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("need").alias("need")).where("n >= need").select("a", "b")
+
+    # Most of a large group is joined through the first set of each band. Only pairs between groups are listed then.
+    near = save_table(enough(left.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"), "need")), "gram-pairs")
+    groups = connected_groups(near)
+    sizes = left.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
+    placed = left.select("node", "need", "band").join(groups, "node", "left").join(sizes, "band").withColumn(
+        "component", F.coalesce("component", "node"))
+    few = placed.where(F.col("n") <= _MANY).select("band", "node", "need", "component")
+    pairs = few.toDF("band", "a", "need_a", "of_a").join(few.toDF("band", "b", "need_b", "of_b"), "band").where("a < b and of_a <> of_b")
+    pairs = enough(pairs.select("a", "b", F.greatest("need_a", "need_b").alias("need")))
+    many = placed.where(F.col("n") > _MANY).select(F.col("first").alias("a"), F.col("node").alias("b"))
+    found = connected_groups(near.union(pairs).union(many))
+    for table in (left, near):
+        drop_table(table)
+    return found
+
+
 def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, body, n_shingles, component_id, group_key.
 
@@ -157,7 +192,7 @@ def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataF
     of one doc_id apart. Null texts and texts without words have an empty set and link with nothing. Repeated rows
     are answered one by one. A null doc_id takes part, but is never the smallest.
 
-    Sets that share a band key (see ``band_keys``) are candidates. Candidates that hang together form
+    Sets that share enough band keys (see ``band_keys``) are candidates. Candidates that hang together form
     a group, whose texts meet in one task, or in several if they are many: then the group is dealt into
     blocks and each pair of blocks has a task. There a tree of group counts rules out most pairs and
     the rest are compared exactly; what a task returns connects its sets without listing all pairs.
@@ -181,17 +216,16 @@ def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataF
     classes = sets.where("n_shingles > 0").select("doc_id", "n_shingles", "key", F.explode("bands").alias("bands"))
     classes = classes.withColumn("node", F.xxhash64("key", F.col("bands")[0]))
 
-    # Dealt out by band once, for the sums and for the join.
-    keys = classes.select("node", F.explode(F.expr("slice(bands, 2, size(bands) - 1)")).alias("band")).repartition("band")
-    met = keys.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last")
-    edges = keys.join(met.select("band", "a"), "band").select("a", F.col("node").alias("b"))
-    groups = connected_groups(edges)
+    groups = candidate_groups(classes.select("node", F.col("bands")[1].alias("need"),
+                                             F.explode(F.expr("slice(bands, 3, size(bands) - 2)")).alias("band")))
 
     # One text for each set of a group, and the blocks of large groups.
     members = save_table(
         classes.groupBy("node").agg(F.min(F.struct("doc_id", "key", "n_shingles")).alias("one"))
         .join(groups.union(groups.select("component", "component")).distinct(), "node")
         .select("component", "one.*"), "gram-groups")
+    banded, sets = sets, save_table(sets.drop("bands"), "gram-keys")
+    drop_table(banded)
     blocks = members.groupBy("component").agg(F.ceil(F.greatest(
         F.count("*") / _BLOCK_DOCS, F.sum("n_shingles") / _BLOCK_GRAMS)).cast("int").alias("blocks"))
     tasks = (members.join(blocks, "component")
@@ -218,6 +252,8 @@ def group_documents(docs: DataFrame, size: int = 5, alike: str = "0.8") -> DataF
     links = (tasks.join(texts, F.col("of").eqNullSafe(F.col("doc_id"))).select("component", "p", "q", "block", "key", "text")
              .groupBy("component", "p", "q").applyInArrow(compare, "a bigint, b bigint"))
     linked = connected_groups(links).withColumnRenamed("node", "set")
+    for table in (members, tasks):
+        drop_table(table)
     linked = linked.union(linked.select("component", "component")).distinct()
     found = sets.select("doc_id", "body", "n_shingles", "key").join(linked, F.col("key") == F.col("set"), "left").withColumn(
         "component", F.coalesce("component", F.when(F.col("n_shingles") > 0, F.col("key"))))

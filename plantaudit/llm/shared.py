@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantaudit.session import cut_lineage, fresh_folder
+from plantaudit.session import fresh_folder
 from plantaudit.sources import store
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -67,10 +67,10 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     ``edges`` has columns a and b. Returns node, component for every node with an edge to another.
     Alternates large-star and small-star steps, which turn any graph into stars around each
     component's smallest node in a few passes; a node with many edges is handled by partial
-    minima and a join, never gathered into one task.
+    minima and a join, never gathered into one task. Each pass replaces the table of the one before.
     """
-    edges = cut_lineage(edges.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = save_table(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "stars")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -79,7 +79,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(
             F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("e"))
-        edges = cut_lineage(small.select(F.col("e.b").alias("a"), F.col("e.m").alias("b")).where("a <> b").distinct())
+        before, edges = edges, save_table(
+            small.select(F.col("e.b").alias("a"), F.col("e.m").alias("b")).where("a <> b").distinct(), "stars")
+        drop_table(before)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,26 @@ def test_document_groups(docs, size, alike, num, den):
     assert sorted(str((r.doc_id, r.n_shingles, r.component_id)) for r in found.collect()) == expected
 
 
+def candidates(spark, texts):
+    """The texts that are in a candidate group with others, by their place in the list."""
+    alike = Fraction("0.8")
+    sets = ngram_join.gram_sets(pa.array(texts), 5)
+    keys = [(i + 1000 * b[0], b[1], k) for i, s in enumerate(sets) for b in ngram_join.band_keys(s, alike) for k in b[2:]]
+    groups = ngram_join.candidate_groups(spark.createDataFrame(keys, "node long, need long, band long")).collect()
+    return {node % 1000 for r in groups for node in r}
+
+
+def test_a_common_phrase_makes_no_candidates(spark, monkeypatch):
+    rng = random.Random(8)
+    phrases = [prose(rng, 12, 10**6) for _ in range(41)]
+    texts = [f"{phrases[i]} {prose(rng, 180, 10**6)} {phrases[i + 1]}" for i in range(40)]
+    assert candidates(spark, texts) == set()
+    near = [f"{texts[0]} {i}" for i in range(6)]
+    assert candidates(spark, texts + near) == {0, *range(40, 46)}
+    monkeypatch.setattr(ngram_join, "_MANY", 2)
+    assert candidates(spark, texts + near) == {0, *range(40, 46)}
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(8)
     base, twin, *others = [prose(rng, 60) for _ in range(9)]
