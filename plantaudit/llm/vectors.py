@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plantaudit.llm.shared import connected_groups, save_table
 
-SKETCH_BITS = 64
+SKETCH_BITS = 128
 
 
 def _filters(size: int, codes: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +51,7 @@ def _usable(vector: Column) -> Column:
 
 
 def link_vectors(vectors: DataFrame, id_column: str, vector_column: str, cosine: float = 0.9,
-                 codes: int = 1024, height: float = 3.5, differ: int = 26, seed: int = 5) -> DataFrame:
+                 codes: int = 1024, height: float = 3.5, differ: int = 40, seed: int = 5) -> DataFrame:
     """One row for each row of ``vectors``: its id, n_links, component_id and kept.
 
     ``n_links`` counts the other rows whose cosine with this one, in double precision, is at least
@@ -62,9 +62,9 @@ def link_vectors(vectors: DataFrame, id_column: str, vector_column: str, cosine:
 
     Equal vectors are put together first. The rest meet in the caps that hold both: with the default
     codes and height a vector of 64 components is in about 140 of a million caps, and 99.4 % of the pairs
-    of cosine 0.9, and all closer ones tried, share at least one. Pairs whose 64-bit sign sketches differ in more than
-    ``differ`` bits are dropped before their vectors are joined and compared; at cosine 0.9 nine bits
-    differ on average, and more than 26 in less than one pair in a million.
+    of cosine 0.9, and all closer ones tried, share at least one. Pairs whose 128-bit sign sketches differ in more than
+    ``differ`` bits are dropped before their vectors are joined and compared; at cosine 0.9 eighteen bits
+    differ on average, and more than 40 in less than one pair in a million. Of unrelated pairs about one in 75,000 stays.
     """
     as_double = F.transform(F.col(vector_column), lambda x: x.cast("double"))
     rows = vectors.select(F.col(id_column).alias("id"), as_double.alias("v")).withColumn(
@@ -84,18 +84,18 @@ def link_vectors(vectors: DataFrame, id_column: str, vector_column: str, cosine:
                     v = v / np.abs(v).max(axis=1, keepdims=True)
                     v /= np.linalg.norm(v, axis=1, keepdims=True)
                     signs = v @ np.random.default_rng(seed + 1).normal(size=(size, SKETCH_BITS)) > 0
-                    sketch = np.packbits(signs, axis=1).view(np.int64)[:, 0]
+                    sketch = np.packbits(signs, axis=1).view(np.int64)
                     held = caps(v, codes, height, seed)
                     times = [len(x) for x in held]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(held) + int(size) * codes * codes),
                          pa.array(np.repeat(own.column("point").to_numpy(), times)),
-                         pa.array(np.repeat(sketch, times))], ["cap", "point", "sketch"])
+                         *[pa.array(np.repeat(half, times)) for half in sketch.T]], ["cap", "point", "s", "t"])
 
-    placed = points.select("point", "v").mapInArrow(place, "cap bigint, point bigint, sketch bigint")
+    placed = points.select("point", "v").mapInArrow(place, "cap bigint, point bigint, s bigint, t bigint")
     placed = save_table(placed, "caps")
     pairs = (placed.alias("a").join(placed.alias("b"), F.expr(
-        f"a.cap = b.cap and a.point < b.point and bit_count(a.sketch ^ b.sketch) <= {differ}"))
+        f"a.cap = b.cap and a.point < b.point and bit_count(a.s ^ b.s) + bit_count(a.t ^ b.t) <= {differ}"))
         .select(F.col("a.point").alias("a"), F.col("b.point").alias("b")).distinct())
     ends = points.select("point", "v", "copies")
 
