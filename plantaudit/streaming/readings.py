@@ -25,34 +25,44 @@ from plantaudit.operators import ingest as IN
 from plantaudit.sources import store
 
 
-def read_stream(spark: SparkSession, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream a readings table, a single file or a folder of files, in arrival order with the declared schema."""
-    reader = spark.readStream.format("parquet").schema(S.READINGS).option("maxFilesPerTrigger", files_per_trigger)
+def read_stream(spark: SparkSession, table: str, files_per_trigger: int | None = None, megabytes: int = 512) -> DataFrame:
+    """Stream a readings table, a single file or a folder of files, in arrival order with the declared schema.
+
+    A micro-batch takes the files that wait, up to about ``megabytes`` in all, or else ``files_per_trigger`` of them. Each
+    batch looks up the ids of the days it touches, so a backlog should not be cut into many small ones.
+    """
+    limit = ("maxBytesPerTrigger", megabytes << 20) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.format("parquet").schema(S.READINGS).option(*limit)
     if not store.is_folder(spark, table):  # a stream's source is a folder, here filtered to the one file
         table, name = os.path.split(table)
         reader = reader.option("pathGlobFilter", name)
     return reader.load(table)
 
 
-def _new_rows(batch: DataFrame, sink: str, spark: SparkSession) -> DataFrame:
-    """Rows of the batch (one per reading_id) whose id the sink does not hold yet."""
-    rows = batch.dropDuplicates(["reading_id"]).withColumn("day", F.to_date("ts"))
-    if not store.exists(spark, sink):
-        return rows
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    seen = spark.read.schema("reading_id bigint, day date").parquet(sink).where(among("day", days)).select("reading_id")
-    return rows.join(seen, "reading_id", "left_anti")
+def days_of(batch: DataFrame) -> list:
+    return [r["day"] for r in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
+
+
+def by_day(rows: DataFrame, days: int) -> DataFrame:
+    """Bring the rows of each ``day`` together, in several tasks if there are few ``days``.
+
+    Otherwise every task of a micro-batch would write a file for every day.
+    """
+    parts = -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // max(days, 1))
+    return rows.repartition("day", F.pmod(F.xxhash64("reading_id"), F.lit(parts)))
 
 
 def _append_new(sink: str, transform=None):
+    """Append the rows of a batch (one per reading_id) whose id the sink does not hold yet."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        new = _new_rows(batch, sink, spark)
+        new, days = batch.dropDuplicates(["reading_id"]).withColumn("day", F.to_date("ts")), days_of(batch)
+        if store.exists(spark, sink):
+            seen = spark.read.schema("reading_id bigint, day date").parquet(sink).where(among("day", days))
+            new = new.join(seen.select("reading_id"), "reading_id", "left_anti")
         if transform is not None:
             new = transform(new)
-        new.write.mode("append").partitionBy("day").parquet(sink)
-        batch.unpersist()
+        by_day(new, len(days)).write.mode("append").partitionBy("day").parquet(sink)
     return write
 
 
@@ -64,7 +74,7 @@ def run_to_end(stream: DataFrame, fn, checkpoint: str) -> None:
         raise q.exception()
 
 
-def ingest_stream(spark: SparkSession, table: str, out_root: str, files_per_trigger: int = 1) -> DataFrame:
+def ingest_stream(spark: SparkSession, table: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Append each new reading_id, normalised, to the curated table under ``out_root/curated``."""
     sink = os.path.join(out_root, "curated")
     stream = IN.normalise_readings(read_stream(spark, table, files_per_trigger))
@@ -80,7 +90,7 @@ def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFram
 
 
 def score_stream(spark: SparkSession, table: str, out_root: str, fills: dict, forest: FO.CompiledForest,
-                 alerts_only: bool = False, files_per_trigger: int = 1) -> DataFrame:
+                 alerts_only: bool = False, files_per_trigger: int | None = None) -> DataFrame:
     """Prepare each new reading with fixed fill values, score it, and append it (or only alerts)."""
     name = "alerts" if alerts_only else "scored"
     sink = os.path.join(out_root, name)
@@ -111,17 +121,18 @@ def _latest_version(spark: SparkSession, folder: str, before: int | None = None)
     return os.path.join(folder, names[-1]) if names else None
 
 
-def failure_rate_stream(spark: SparkSession, table: str, out_root: str, files_per_trigger: int = 1,
+def failure_rate_stream(spark: SparkSession, table: str, out_root: str, files_per_trigger: int | None = None,
                         lateness: str = "8 days", window: str = "1 hour") -> DataFrame:
     """Hourly readings, failures and failure rate per machine type, in event time.
 
     A watermark of ``lateness`` on ts bounds the de-duplication state and the
     window state: rows up to that late are still counted, and copies of a
     reading (same id and ts) are dropped while its window is open. Updated
-    windows are merged into the sink table each micro-batch.
+    windows are merged into the sink table each micro-batch. State is only
+    freed between batches, so these are kept smaller than in the other jobs.
     """
     sink = os.path.join(out_root, "failure_rates")
-    stream = IN.normalise_readings(read_stream(spark, table, files_per_trigger))
+    stream = IN.normalise_readings(read_stream(spark, table, files_per_trigger, 128))
     agg = (stream.withWatermark("ts", lateness)
            .dropDuplicates(["reading_id", "ts"])
            .groupBy(F.window("ts", window).alias("w"), "machine_type")

@@ -38,6 +38,12 @@ def test_streams_read_a_folder_of_files_and_restart(spark, small, tmp_path):
     assert streams.stream_ingest_readings(spark, small, out).count() == batch.count()
 
 
+def test_streamed_backlog_makes_few_files(spark, small, tmp_path):
+    days = streams.stream_ingest_readings(spark, small, str(tmp_path)).selectExpr("count(distinct date(ts))").first()[0]
+    files = list(tmp_path.glob("curated/*/*.parquet"))
+    assert len(files) <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_alert_stream_without_alerts(spark, small, tmp_path):
     class Never:
         """A model stands in whose scores are never alerts."""
