@@ -13,7 +13,7 @@ from plantaudit.operators import features as FE
 from plantaudit.operators import ingest as IN
 from plantaudit.session import cut_lineage
 from plantaudit.sources import store
-from plantaudit.streaming.readings import read_stream, run_to_end
+from plantaudit.streaming.readings import by_day, days_of, read_stream, run_to_end
 
 WEEKS = "week date, readings bigint, drifted_features array<string>, drift_pct double, retrain boolean"
 
@@ -30,7 +30,7 @@ def judge_weeks(counts: DataFrame, base: DataFrame, limit: float = 30.0) -> Data
 
 
 def drift_stream(spark: SparkSession, table: str, out_root: str, fills: dict, base: DataFrame, start: str,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Count each new reading from ``start`` on into its week, and keep the table of weeks current.
 
     Features are imputed with the fixed ``fills``; ``base`` holds the base period as ``feature_counts``. Under
@@ -45,14 +45,14 @@ def drift_stream(spark: SparkSession, table: str, out_root: str, fills: dict, ba
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.where(F.col("ts") >= F.to_timestamp(F.lit(start))).dropDuplicates(["reading_id"]).withColumn("day", F.to_date("ts"))
+        batch = batch.where(F.col("ts") >= F.to_timestamp(F.lit(start)))
+        rows, days = batch.dropDuplicates(["reading_id"]).withColumn("day", F.to_date("ts")), days_of(batch)
         if store.exists(session, seen):
             # Copies share their time, so only the days that the batch touches are read.
-            days = [r.day for r in rows.select("day").distinct().collect()]
             old = session.read.schema("reading_id bigint, batch bigint, day date").parquet(seen)
             rows = rows.join(old.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select("reading_id"), "reading_id", "left_anti")
         rows = cut_lineage(rows)
-        rows.select("reading_id", "day").write.mode("overwrite").partitionBy("day").parquet(of_batch(seen, batch_id))
+        by_day(rows.select("reading_id", "day"), len(days)).write.mode("overwrite").partitionBy("day").parquet(of_batch(seen, batch_id))
         prepared = FE.impute(FE.derive_features(rows), fills).withColumn("week", F.to_date(F.date_trunc("week", "ts")))
         D.feature_counts(prepared, S.FEATURES, ["week"]).write.mode("overwrite").parquet(of_batch(counts, batch_id))
 
