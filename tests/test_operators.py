@@ -39,6 +39,16 @@ def _row(**kv):
     return x
 
 
+def test_scores_with_missing_thresholds_and_children():
+    names = ["tree_id", "node_id", "feature", "threshold", "left_child", "right_child", "w0", "w1"]
+    # Past a null threshold all go right; where a child is missing, the node itself answers.
+    nodes = [(0, 0, "power_w", None, 1, 2, 8.0, 2.0), (0, 1, None, None, None, None, 0.0, 1.0),
+             (0, 2, "power_w", 5.0, 3, None, 3.0, 1.0), (0, 3, None, None, None, None, 1.0, 1.0)]
+    cf = FO.compile_forest([dict(zip(names, n, strict=True)) for n in nodes])
+    X = np.stack([_row(power_w=5), _row(power_w=6), _row(power_w=np.nan)])
+    assert FO.predict_proba(cf, X).tolist() == [0.5, 0.25, 0.25]
+
+
 def test_small_forest_scores_and_attributions(spark):
     nodes = spark.createDataFrame(SMALL_FOREST, NODE_SCHEMA)
     cf = FO.compile_forest(FO.load_nodes(nodes))
@@ -100,6 +110,18 @@ def test_tree_shap_equals_brute_force_on_saved_trees(spark, sf001):
         np.testing.assert_allclose(phi[r], _brute_shapley(nodes, X[r]), atol=1e-12)
 
 
+def test_attributions_of_many_rows_equal_the_direct_integral(spark, sf001):
+    from plantaudit.sources.tables import read_forest_nodes
+    rows = read_forest_nodes(spark, sf001).where(F.col("tree_id") < 10).collect()
+    cf, direct = FO.compile_forest(rows), FO.compile_forest(rows)
+    for group in direct.leaf_groups:
+        group.table = None
+    rng = np.random.default_rng(3)
+    splits = [cf.thr[cf.feat == j] for j in range(len(S.FEATURES))]
+    X = np.column_stack([rng.choice(t if len(t) else np.zeros(1), 5000) + rng.choice([0.0, 0.5, -0.5], 5000) for t in splits])
+    np.testing.assert_allclose(FO.shap_values(cf, X), FO.shap_values(direct, X), atol=1e-12)
+
+
 def test_tree_shap_is_additive_on_the_saved_forest(spark, sf001):
     from plantaudit.plans import common, explain
     cf = common.saved_forest(spark, sf001)
