@@ -31,11 +31,15 @@ def labels(spark: SparkSession, root: str) -> DataFrame:
     return clean(spark, root, ["machine_type", "failure"])
 
 
-def prepared(spark: SparkSession, root: str) -> DataFrame:
-    rows = clean(spark, root, _FEATURE_SOURCES)
+def fills(spark: SparkSession, root: str) -> dict[str, float]:
+    """What the prepared features have in place of missing values, from the whole curated readings table."""
     # Redelivered copies hardly move a median, so its neighbourhood is found without removing them.
     delivered = normalise_readings(spark.read.parquet(table_path(root, "readings")))
-    return prepare_features(rows, fill_values(derive_features(rows), rough=derive_features(delivered)))
+    return fill_values(derive_features(clean(spark, root, _FEATURE_SOURCES)), rough=derive_features(delivered))
+
+
+def prepared(spark: SparkSession, root: str) -> DataFrame:
+    return prepare_features(clean(spark, root, _FEATURE_SOURCES), fills(spark, root))
 
 
 def saved_forest(spark: SparkSession, root: str) -> FO.CompiledForest:

@@ -15,6 +15,7 @@ from plantaudit.operators import equity as E
 from plantaudit.operators import features as FE
 from plantaudit.operators import forest as FO
 from plantaudit.operators import ingest as IN
+from plantaudit.operators import ordered
 from plantaudit.operators import sampling as SA
 from plantaudit.operators.ordered import exact_medians, exact_quantiles
 
@@ -186,6 +187,16 @@ def test_exact_medians_by_selection(spark):
     assert exact_medians(even, ["x"])[0] == {"x": 3.0} and exact_medians(even.limit(0), ["x"])[0] == {}
 
 
+def test_medians_count_a_row_once_for_all_columns(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(ordered, "cut_lineage", lambda df: counted.append(df) or df)
+    rng = np.random.default_rng(5)
+    cols = [f"c{i}" for i in range(8)]
+    values = rng.normal(0, 1, (4000, 8))
+    found, _ = exact_medians(spark.createDataFrame(values.tolist(), cols), cols)
+    assert found == dict(zip(cols, np.median(values, axis=0))) and counted[0].agg(F.sum("n")).first()[0] < 1.2 * 4000
+
+
 def test_ks_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     a = np.round(rng.normal(0, 1, 700), 1)
