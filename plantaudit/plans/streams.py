@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantaudit import schema as S
 from plantaudit.operators import drift as D
 from plantaudit.operators import features as FE
-from plantaudit.plans.common import clean, saved_forest
+from plantaudit.plans.common import clean, fills, saved_forest
 from plantaudit.plans.drift import PERIOD_CUTOFF, is_base
 from plantaudit.session import cut_lineage, fresh_folder
 from plantaudit.sources.tables import table_path
@@ -20,19 +20,14 @@ def stream_ingest_readings(spark: SparkSession, root: str, out_root: str | None
     return ST.ingest_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-ingest"))
 
 
-def _fills(spark: SparkSession, root: str) -> dict:
-    """Fill values fixed beforehand from the whole curated readings table."""
-    return FE.fill_values(FE.derive_features(clean(spark, root)))
-
-
 def stream_score_readings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    out = ST.score_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-score"), _fills(spark, root),
+    out = ST.score_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-score"), fills(spark, root),
                           saved_forest(spark, root))
     return out.select("reading_id", "machine_type", "failure", "failure_prob", "no_failure_prob", "prediction")
 
 
 def stream_alert_feed(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    out = ST.score_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-alerts"), _fills(spark, root),
+    out = ST.score_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-alerts"), fills(spark, root),
                           saved_forest(spark, root), alerts_only=True)
     return out.select("reading_id", "machine_id", "site", "ts", "received_at", "failure_prob")
 
@@ -44,6 +39,6 @@ def stream_failure_rates(spark: SparkSession, root: str, out_root: str | None =
 def stream_drift_monitor(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Each streamed week against the base quarter: which features drifted, and whether to retrain the model."""
     rows = clean(spark, root)
-    fills = FE.fill_values(FE.derive_features(rows))
-    base = cut_lineage(D.feature_counts(FE.impute(FE.derive_features(rows.where(is_base())), fills), S.FEATURES))
-    return drift_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-drift"), fills, base, PERIOD_CUTOFF)
+    known = fills(spark, root)
+    base = cut_lineage(D.feature_counts(FE.impute(FE.derive_features(rows.where(is_base())), known), S.FEATURES))
+    return drift_stream(spark, table_path(root, "readings"), out_root or fresh_folder(spark, "stream-drift"), known, base, PERIOD_CUTOFF)
