@@ -11,7 +11,7 @@ from plantaudit.llm.shared import connected_groups, drop_table, likely_in, save_
 ORDERS = tuple((n - 6 << 60) + (0x9E3779B97F4A7C15 * (n + 1) & (1 << 60) - 1) for n in range(12))
 # Which two of the least hashes make up each key, so that each hash is in two keys.
 KEY_PARTS = tuple((n, (n + step) % 12) for step in (1, 5) for n in range(step > 1, 12, 2))
-MANY = 20  # lines of a band that are all compared with each other
+BLOCK = 2000  # lines of a band that one task compares with each other
 
 # Words of a line, with an empty one as its start. Words of over 20 characters, as in scripts without spaces, are
 # taken as all their runs of three characters.
@@ -66,19 +66,35 @@ def find_links(long: DataFrame, alike: float) -> DataFrame:
     # Then one line of each group that is left in a band is compared with those of the other groups.
     least = met.join(groups, "key", "left").groupBy("band", F.coalesce("component", "key").alias("of")).agg(F.min("key").alias("key"))
     left = save_table(_shared(least.select("band", "key")), "line-groups")
-    # Lines in large bands mostly have common words in common. Such bands are parted by the other bands of their
-    # lines. What is large even then is compared with one line only.
-    parts = left.where(F.col("n") > MANY).select("key", "band").join(met.select("key", F.col("band").alias("other")), "key")
-    parts = save_table(_shared(parts.where("band <> other").select(
-        "key", F.xxhash64(F.least("band", "other"), F.greatest("band", "other")).alias("band")).distinct()), "line-parts")
-    every = left.unionByName(parts).where(F.col("n") <= MANY).select("band", "key")
-    pairs = every.toDF("band", "a").join(every.toDF("band", "b"), "band").where("a < b").select("a", "b")
-    links = links.union(alike_only(pairs.union(parts.where((F.col("n") > MANY) & (F.col("key") != F.col("head"))).select("head", "key"))))
-    for table in (met, letters, left, parts):
+    links = links.union(alike_only(possible_pairs(left, letters, alike)))
+    for table in (met, letters, left):
         drop_table(table)
     return links
 
 
+def possible_pairs(bands: DataFrame, letters: DataFrame, alike: float) -> DataFrame:
+    """All pairs a, b of keys that share a band of ``bands`` (band, key, n) and that may be alike by length and words.
+
+    Each word sets one of 256 bits. An edit changes two bits at most, so lines that differ in more are not alike. Pairs
+    that this rules out are never written. Bands of any size are compared in full: the lines of a large one are dealt
+    into blocks, and each two blocks meet in a group of their own.
+    """
+    bits = [f"aggregate(words, 0L, (bits, w) -> if((w >> 6 & 3) = {i}, bits | shiftleft(1L, w & 63), bits)) as w{i}" for i in range(4)]
+    marks = likely_in(letters, F.col("key"), bands.select("key")).selectExpr(
+        "key", "length(letters) as size", f"int(floor(length(letters) * {1 - alike:.9f})) as most",
+        "transform(split(letters, ''), c -> ascii(c)) as words").selectExpr("key", "size", "most", *bits)
+    marks = save_table(marks, "line-marks")
+    dealt = bands.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn(
+        "own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    dealt = dealt.select("band", "key", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).join(marks, "key").select(
+        "band", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "own", "key", *marks.columns[1:])
+    pairs = dealt.alias("a").join(dealt.alias("b"), F.expr(
+        "a.band = b.band and a.p = b.p and a.q = b.q and if(a.p = a.q, a.key < b.key, a.own < b.own) "
+        "and abs(a.size - b.size) <= greatest(a.most, b.most) and "
+        + " + ".join(f"bit_count(a.w{i} ^ b.w{i})" for i in range(4)) + " <= 2 * greatest(a.most, b.most)"))
+    return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
+
+
 def find_repeated_lines(docs: DataFrame, min_chars: int = 10, alike: float = 0.8) -> DataFrame:
     """For each text of ``docs`` (doc_id, text) with lines to drop: doc_id, body, gone (line numbers from 0).
 

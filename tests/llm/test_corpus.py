@@ -152,6 +152,15 @@ def test_near_equal_lines_are_found_at_every_length(spark):
         assert len(expected) > 20 and len(found & expected) >= 0.9 * len(expected), n
 
 
+def test_lines_that_share_all_bands_are_all_compared(spark, monkeypatch):
+    # Equal hashes put all lines into the same bands. Each third line is near-equal to the one before, none to the first.
+    monkeypatch.setattr(lines, "least_hashes", lambda texts: texts.select("key", *[F.lit(0).alias(f"m{n}") for n in range(12)]))
+    monkeypatch.setattr(lines, "BLOCK", 16, raising=False)
+    texts = [" ".join(f"w{i - (i % 3 == 2)}x{j}" for j in range(9)) + f" end{i}" for i in range(90)]
+    links = lines.find_links(spark.createDataFrame(list(enumerate(texts)), "key long, normal string"), 0.8)
+    assert sorted(map(tuple, links.distinct().collect())) == [(i - 1, i) for i in range(2, 90, 3)]
+
+
 def test_large_bands_of_lines(spark):
     # Two word pairs that all lines have put them into one band; only neighbours in number are near-equal.
     rng = random.Random(9)
