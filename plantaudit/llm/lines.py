@@ -37,10 +37,10 @@ def least_hashes(texts: DataFrame) -> DataFrame:
         *[F.min(F.expr(f"pair ^ {order}L")).alias(f"m{n}") for n, order in enumerate(ORDERS)])
 
 
-def _shared(bands: DataFrame) -> DataFrame:
-    """``bands`` (key, band, and others) without bands that have one key only; adds ``head``, the least key, and ``n``."""
+def _shared(bands: DataFrame, by: str = "key") -> DataFrame:
+    """``bands`` (key, band, and others) without bands that have one value of ``by`` only; adds ``head``, the least, and ``n``."""
     bands = bands.repartition("band")
-    heads = bands.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("last"), F.count("*").alias("n"))
+    heads = bands.groupBy("band").agg(F.min(by).alias("head"), F.max(by).alias("last"), F.count("*").alias("n"))
     return bands.join(heads.where("head <> last").drop("last").hint("shuffle_hash"), "band")
 
 
@@ -61,19 +61,30 @@ def find_links(long: DataFrame, alike: float) -> DataFrame:
 
     # First each line is compared with one of its own band. That joins most of a large group.
     links = alike_only(met.where("key <> head").select(F.col("head").alias("a"), F.col("key").alias("b")))
-    groups = connected_groups(links).withColumnRenamed("node", "key")
 
     # Then one line of each group that is left in a band is compared with those of the other groups.
-    least = met.join(groups, "key", "left").groupBy("band", F.coalesce("component", "key").alias("of")).agg(F.min("key").alias("key"))
-    left = save_table(_shared(least.select("band", "key")), "line-groups")
+    of = F.coalesce("component", "key").alias("of")
+    least = met.join(_members(links), "key", "left").groupBy("band", of).agg(F.min("key").alias("key"), F.count("*").alias("lines"))
+    left = save_table(_shared(least), "line-groups")
     links = links.union(alike_only(possible_pairs(left, letters, alike)))
+
+    # Where groups stay apart, other lines of theirs may still be alike. These are all compared.
+    apart = met.drop("head", "n").join(left.where("lines > 1").select("band").distinct(), "band", "left_semi")
+    if not apart.isEmpty():
+        rest = save_table(_shared(apart.join(_members(links), "key", "left").select("band", "key", of), "of"), "line-rest")
+        links = links.union(alike_only(possible_pairs(rest, letters, alike)))
+        drop_table(rest)
     for table in (met, letters, left):
         drop_table(table)
     return links
 
 
+def _members(links: DataFrame) -> DataFrame:
+    return connected_groups(links).withColumnRenamed("node", "key")
+
+
 def possible_pairs(bands: DataFrame, letters: DataFrame, alike: float) -> DataFrame:
-    """All pairs a, b of keys that share a band of ``bands`` (band, key, n) and that may be alike by length and words.
+    """All pairs a, b of keys that share a band of ``bands`` (band, key, of, n), differ in ``of`` and may be alike by length and words.
 
     Each word sets one of 256 bits. An edit changes two bits at most, so lines that differ in more are not alike. Pairs
     that this rules out are never written. Bands of any size are compared in full: the lines of a large one are dealt
@@ -86,10 +97,10 @@ def possible_pairs(bands: DataFrame, letters: DataFrame, alike: float) -> DataFr
     marks = save_table(marks, "line-marks")
     dealt = bands.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn(
         "own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-    dealt = dealt.select("band", "key", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).join(marks, "key").select(
-        "band", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "own", "key", *marks.columns[1:])
+    dealt = dealt.select("band", "key", "of", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).join(marks, "key").select(
+        "band", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "own", "key", "of", *marks.columns[1:])
     pairs = dealt.alias("a").join(dealt.alias("b"), F.expr(
-        "a.band = b.band and a.p = b.p and a.q = b.q and if(a.p = a.q, a.key < b.key, a.own < b.own) "
+        "a.band = b.band and a.p = b.p and a.q = b.q and if(a.p = a.q, a.key < b.key, a.own < b.own) and a.of <> b.of "
         "and abs(a.size - b.size) <= greatest(a.most, b.most) and "
         + " + ".join(f"bit_count(a.w{i} ^ b.w{i})" for i in range(4)) + " <= 2 * greatest(a.most, b.most)"))
     return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))

@@ -161,6 +161,14 @@ def test_lines_that_share_all_bands_are_all_compared(spark, monkeypatch):
     assert sorted(map(tuple, links.distinct().collect())) == [(i - 1, i) for i in range(2, 90, 3)]
 
 
+def test_groups_are_linked_by_any_two_of_their_lines(spark, monkeypatch):
+    # Equal hashes put all lines into the same bands. Lines 0 and 1 are near-equal, and so are 1 and 2, but not 0 and 2.
+    monkeypatch.setattr(lines, "least_hashes", lambda texts: texts.select("key", *[F.lit(0).alias(f"m{n}") for n in range(12)]))
+    keyed = [(key, " ".join(f"{'x' if i < 4 * key else 'w'}{i}" for i in range(20))) for key in range(3)]
+    links = lines.find_links(spark.createDataFrame(keyed, "key long, normal string"), 0.8)
+    assert sorted(map(tuple, links.distinct().collect())) == [(0, 1), (1, 2)]
+
+
 def test_large_bands_of_lines(spark):
     # Two word pairs that all lines have put them into one band; only neighbours in number are near-equal.
     rng = random.Random(9)
