@@ -123,6 +123,15 @@ def test_attributions_of_many_rows_equal_the_direct_integral(spark, sf001):
     np.testing.assert_allclose(FO.shap_values(cf, X), FO.shap_values(direct, X), atol=1e-12)
 
 
+def test_attributions_are_looked_up_for_several_leaves_at_once(spark, sf001):
+    from plantaudit.sources.tables import read_forest_nodes
+    cf = FO.compile_forest(read_forest_nodes(spark, sf001).where(F.col("tree_id") < 10).collect())
+    leaves = sum(np.count_nonzero(g.value) for g in cf.leaf_groups)
+    _, blocks = FO._leaf_blocks(cf)
+    assert len(blocks) * 3 < leaves
+    assert all(len(table) <= FO.BLOCK_CELLS for _, table in blocks)
+
+
 def test_tree_shap_is_additive_on_the_saved_forest(spark, sf001):
     from plantaudit.plans import common, explain
     cf = common.saved_forest(spark, sf001)
