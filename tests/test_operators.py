@@ -142,6 +142,26 @@ def test_tree_shap_is_additive_on_the_saved_forest(spark, sf001):
     np.testing.assert_allclose(total, wide["failure_prob"], atol=1e-9)
 
 
+def test_neighbours_keep_to_their_bins(spark):
+    from plantaudit.operators import lime as LI
+    rng = np.random.default_rng(5)
+    table = [(i, *map(float, rng.normal(50, 10, len(S.FEATURES)))) for i in range(400)]
+    rows = spark.createDataFrame(table, ["reading_id", *S.FEATURES])
+    bins = LI.quartile_bins(rows)
+    upper = {(r.feature, r.bin): r.upper for r in bins.collect()}
+    found = LI.neighbours(rows.where("reading_id < 3"), bins, n=300).toPandas()
+    assert found.groupby("reading_id")["sample"].apply(sorted).tolist() == [list(range(300))] * 3
+    apart = np.zeros(len(found))
+    for i, f in enumerate(S.FEATURES, 1):
+        cuts = [upper[f, k] for k in range(3)]
+        own = found["reading_id"].map(lambda n: table[n][i])
+        is_same = np.searchsorted(cuts, found[f]) == np.searchsorted(cuts, own)
+        assert (found[f"z_{f}"] == is_same).all() and 0.15 < is_same.mean() < 0.35
+        assert (found[f] == own)[found["sample"] == 0].all()
+        apart += ~is_same
+    np.testing.assert_allclose(found["weight"], np.sqrt(np.exp(-apart / (0.75 ** 2 * len(S.FEATURES)))))
+
+
 def test_feature_derivations_and_imputation(spark):
     # Made-up readings: one documented example, a NULL torque, a NaN air temperature, odd type spellings.
     rows = [(1, " l\t", 298.1, 308.6, 1551, 42.8, 100), (2, "M\n", 300.0, 310.0, 1400, None, 50),
