@@ -132,6 +132,18 @@ def test_attributions_are_looked_up_for_several_leaves_at_once(spark, sf001):
     assert all(len(table) <= FO.BLOCK_CELLS for _, table in blocks)
 
 
+def test_scores_from_leaf_masks_equal_walks(spark, sf001, monkeypatch):
+    from plantaudit.sources.tables import read_forest_nodes
+    cf = FO.compile_forest(FO.load_nodes(read_forest_nodes(spark, sf001)))
+    rng = np.random.default_rng(6)
+    # Half of the values are thresholds themselves, some are missing.
+    X = np.stack([rng.choice(np.append(cf.thr[cf.feat == j], [np.nan, np.inf, -np.inf]), 700) + rng.integers(0, 2, 700) * 1e-3
+                  for j in range(len(cf.features))], axis=1)
+    walked = FO._walked_values(cf, np.where(np.isnan(X), np.inf, X)).sum(axis=1) / cf.n_trees
+    monkeypatch.setattr(FO, "_walked_values", None)
+    assert FO.predict_proba(cf, X).tolist() == walked.tolist()
+
+
 def test_tree_shap_is_additive_on_the_saved_forest(spark, sf001):
     from plantaudit.plans import common, explain
     cf = common.saved_forest(spark, sf001)
