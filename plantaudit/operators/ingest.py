@@ -65,10 +65,33 @@ def clean_readings(df: DataFrame, validate: bool = False, columns: list[str] | N
     """
     if validate:
         require_columns(df)
+    return delivered_readings(df, columns).distinct()
+
+
+def delivered_readings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Like ``clean_readings``, but with redelivered copies."""
     rows = normalise_readings(df)
     if columns is not None:
         rows = rows.select(*[c for c in rows.columns if c == "reading_id" or c in columns])
-    return rows.distinct()
+    return rows
+
+
+def drop_copies(delivered: DataFrame, key: str = "reading_id") -> DataFrame:
+    """The same rows as ``delivered.distinct()``, with less to shuffle where few rows have a copy.
+
+    Keys that occur more than once are noted in a table of 2**24 bits, at most 2**18 rows however many they are,
+    which is broadcast. Only rows with a noted key are compared as a whole; all others stay where they are. By equal
+    hashes a few rows without a copy are compared too.
+    """
+    place = F.xxhash64(key)
+    word, bit = F.shiftright(place, 6).bitwiseAND(F.lit((1 << 18) - 1)), place.bitwiseAND(F.lit(63)).cast("int")
+    again = delivered.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    noted = again.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("_bit")).groupBy(
+        "_word").agg(F.bit_or("_bit").alias("_bits"))
+    marked = delivered.join(F.broadcast(noted), word == F.col("_word"), "left").withColumn(
+        "_again", F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1)
+    single, rest = (marked.where(x).select(*delivered.columns) for x in (~F.col("_again"), F.col("_again")))
+    return single.union(rest.distinct())
 
 
 def load_clean_readings(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

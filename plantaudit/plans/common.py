@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantaudit.operators import forest as FO
 from plantaudit.operators.features import derive_features, fill_values, prepare_features
-from plantaudit.operators.ingest import load_clean_readings, normalise_readings
+from plantaudit.operators.ingest import delivered_readings, drop_copies, load_clean_readings
 from plantaudit.sources import store
 from plantaudit.sources.tables import read_forest_nodes, table_path
 
@@ -34,8 +34,8 @@ def labels(spark: SparkSession, root: str) -> DataFrame:
 def fills(spark: SparkSession, root: str) -> dict[str, float]:
     """What the prepared features have in place of missing values, from the whole curated readings table."""
     # Redelivered copies hardly move a median, so its neighbourhood is found without removing them.
-    delivered = normalise_readings(spark.read.parquet(table_path(root, "readings")))
-    return fill_values(derive_features(clean(spark, root, _FEATURE_SOURCES)), rough=derive_features(delivered))
+    delivered = delivered_readings(spark.read.parquet(table_path(root, "readings")), _FEATURE_SOURCES)
+    return fill_values(derive_features(drop_copies(delivered)), rough=derive_features(delivered))
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:

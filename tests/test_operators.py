@@ -201,6 +201,18 @@ def test_feature_derivations_and_imputation(spark):
     assert all(prepared[i][f] is not None for i in prepared for f in S.FEATURES)
 
 
+def test_only_rows_with_a_copy_are_compared(spark, monkeypatch):
+    rows = [(i, i % 7, "a") for i in range(300)] + [(5, 5, "a"), (5, 5, "a"), (6, 0, "a"), (None, 1, None), (None, 1, None), (None, 2, "b")]
+    delivered = spark.createDataFrame(rows, "reading_id long, x int, site string")
+    found = IN.drop_copies(delivered)
+    assert sorted(map(str, found.collect())) == sorted(map(str, delivered.distinct().collect()))
+    compared = []
+    distinct = type(delivered).distinct
+    monkeypatch.setattr(type(delivered), "distinct", lambda df: compared.append(df) or distinct(df))
+    IN.drop_copies(delivered)
+    assert 8 <= compared[0].count() < 20
+
+
 def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.integers(0, 50, 3000).astype(float), np.full(500, 7.0), rng.normal(0, 1, 1000)])
