@@ -224,6 +224,15 @@ def test_exact_quantiles_match_numpy(spark):
     assert q[("b", 0.5)] == pytest.approx(2.5)
 
 
+def test_values_are_placed_among_many_cuts(spark):
+    values = np.random.default_rng(4).integers(0, 900, 2000) / 4
+    counts = spark.createDataFrame([("a", float(v), 1) for v in np.unique(values)], "k string, x double, n int")
+    placed = ordered._approx_bucket(counts, ["k"], "x", 150)
+    assert placed.columns == ["k", "x", "n", ordered.BUCKET]
+    cuts = counts.agg(F.percentile_approx("x", [i / 150 for i in range(1, 150)], 1500)).first()[0]
+    assert all(r[ordered.BUCKET] == sum(c < r["x"] for c in cuts) for r in placed.collect())
+
+
 def test_exact_medians_by_selection(spark):
     rng = np.random.default_rng(8)
     n = 6001
